@@ -158,15 +158,24 @@ def hourly_partials(trades: DataFrame) -> DataFrame:
                 F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("n")))
 
 
-def rolling_ticker(trades: DataFrame, window_hours: int = 24) -> DataFrame:
-    """The ``window_hours`` rolling ticker of every symbol at every whole hour.
+def merge_hourly_partials(parts: DataFrame) -> DataFrame:
+    """Merge hourly partials of the same ``(symbol, _end_us)`` (for example
+    from several micro-batches) into one."""
+    return parts.groupBy("symbol", "_end_us").agg(
+        F.min("first_key").alias("first_key"),
+        F.min_by("first_price", "first_key").alias("first_price"),
+        F.max("last_key").alias("last_key"),
+        F.max_by("last_price", "last_key").alias("last_price"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.sum("volume").alias("volume"), F.sum("n").alias("n"))
+
+
+def rolling_from_partials(parts: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Rolling tickers at every whole hour from right-closed hourly partials.
 
-    Trades are first reduced to right-closed hourly partials; each partial
-    then feeds the ``window_hours`` window ends that contain it, and the
-    partials are merged per ``(symbol, window_end)``. No trade is copied,
-    and no window spans a whole symbol.
+    Each partial feeds the ``window_hours`` window ends that contain it and
+    the partials are merged per ``(symbol, window_end)``.
     """
-    parts = hourly_partials(priced_trades(trades))
     spread = parts.withColumn(
         "_we", F.explode(F.sequence(F.col("_end_us"),
                                     F.col("_end_us") + F.lit((window_hours - 1) * HOUR_US),
@@ -180,3 +189,40 @@ def rolling_ticker(trades: DataFrame, window_hours: int = 24) -> DataFrame:
         F.sum("n").alias("count"))
         .select("symbol", F.timestamp_micros("_we").alias("window_end"), "open_price",
                 "high_price", "low_price", "last_price", "volume", "count"))
+
+
+def rolling_ticker(trades: DataFrame, window_hours: int = 24) -> DataFrame:
+    """The ``window_hours`` rolling ticker of every symbol at every whole hour.
+
+    Trades are first reduced to right-closed hourly partials, which are then
+    spread to the window ends containing them. No trade is copied, and no
+    window spans a whole symbol.
+    """
+    return rolling_from_partials(hourly_partials(priced_trades(trades)), window_hours)
+
+
+def bar_partials(trades: DataFrame, width_us: int = HALF_HOUR_US) -> DataFrame:
+    """Mergeable candlestick partials of priced trades: per ``(symbol,
+    open_time)`` the first/last order key and price, extremes, volume, count."""
+    k = _order()
+    t = trades.where(F.col("price").isNotNull() & F.col("qty").isNotNull()) \
+        .withColumn("open_time", floor_time(F.col("time"), width_us))
+    return t.groupBy("symbol", "open_time").agg(
+        F.min(k).alias("first_key"), F.min_by("price", k).alias("first_price"),
+        F.max(k).alias("last_key"), F.max_by("price", k).alias("last_price"),
+        F.max("price").alias("high"), F.min("price").alias("low"),
+        F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("n"))
+
+
+def bars_from_partials(parts: DataFrame, width_us: int = HALF_HOUR_US) -> DataFrame:
+    """Candlesticks from bar partials, merging partials of the same bar."""
+    g = parts.groupBy("symbol", "open_time").agg(
+        F.min_by("first_price", "first_key").alias("open_price"),
+        F.max("high").alias("high_price"), F.min("low").alias("low_price"),
+        F.max_by("last_price", "last_key").alias("close_price"),
+        F.sum("volume").alias("volume"), F.sum("n").alias("num_trades"))
+    return g.select(
+        "symbol", "open_time", "open_price", "high_price", "low_price", "close_price",
+        "volume",
+        F.timestamp_micros(F.unix_micros("open_time") + F.lit(width_us - 1000)).alias("close_time"),
+        "num_trades")

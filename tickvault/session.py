@@ -7,6 +7,7 @@ The library never creates a session behind the caller's back; jobs take a
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -44,11 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir`` (or the directory set with
     ``SparkContext.setCheckpointDir``). Jobs that write state, streaming
     checkpoints or lineage-cutting tables put them under this folder so that
-    they survive the loss of any executor.
+    they survive the loss of any executor. Only a local-mode session without
+    a configured folder gets a scratch folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; it gets a
+        # fresh scratch folder of its own.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickvault-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
