@@ -26,8 +26,9 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _canon(v):
-    """A comparable, hashable form of one value."""
+def _canon(v, dict_is_struct: bool = False):
+    """A comparable, hashable form of one value. Spark returns maps as
+    dicts; DuckDB returns structs as dicts and maps as key/value lists."""
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -57,9 +58,11 @@ def _canon(v):
     if isinstance(v, dict):
         if set(v) == {"key", "value"} and isinstance(v["key"], (list, np.ndarray)):
             v = dict(zip(list(v["key"]), list(v["value"])))
-        return ("map", tuple(sorted((str(k), _canon(x)) for k, x in v.items())))
+        elif dict_is_struct:
+            return tuple(_canon(x, dict_is_struct) for x in v.values())
+        return ("map", tuple(sorted((str(k), _canon(x, dict_is_struct)) for k, x in v.items())))
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_canon(x) for x in v)
+        return tuple(_canon(x, dict_is_struct) for x in v)
     if hasattr(v, "asDict"):
         return ("struct", tuple(_canon(x) for x in v))
     if isinstance(v, bytes):
@@ -74,7 +77,7 @@ def spark_rows(df) -> list[tuple]:
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    return cols, [tuple(_canon(x) for x in r) for r in rel.fetchall()]
+    return cols, [tuple(_canon(x, dict_is_struct=True) for x in r) for r in rel.fetchall()]
 
 
 def _close(a, b, rel: float) -> bool:

@@ -177,8 +177,7 @@ def decode_changes(messages: DataFrame) -> DataFrame:
         unless_tomb(row_id).alias("row_id"),
         unless_tomb(F.col("before_fields").isNotNull()).alias("has_before"),
         unless_tomb(F.col("after_fields").isNotNull()).alias("has_after"),
-        (~tomb & ((F.col("reason") == "malformed")
-                  | (obj & F.col("mistyped")))).alias("corrupt"),
+        (~tomb & (~obj | F.col("mistyped"))).alias("corrupt"),
     )
 
 
