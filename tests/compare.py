@@ -77,7 +77,9 @@ def spark_rows(df) -> list[tuple]:
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
-    return cols, [tuple(_canon(x, dict_is_struct=True) for x in r) for r in rel.fetchall()]
+    structs = [not str(d[1]).upper().startswith("MAP") for d in rel.description]
+    return cols, [tuple(_canon(x, dict_is_struct=st) for x, st in zip(r, structs))
+                  for r in rel.fetchall()]
 
 
 def _close(a, b, rel: float) -> bool:
