@@ -29,10 +29,16 @@ def decimal_literal(n: int) -> Column:
     return F.lit(str(n)).cast("decimal(38,0)")
 
 
+#: A null major value sorts as this, below any epoch-microsecond time after
+#: the year -1200 and any millisecond time or batch number.
+_NULL_MAJOR = -(10 ** 17)
+
+
 def pack_order_key(major: Column, minor: Column) -> Column:
-    """``decimal(38,0)`` ordering like ``(major, minor)`` for bigint inputs;
-    a null ``major`` sorts first."""
+    """``decimal(38,0)`` ordering like ``(major, minor)``: ``minor`` is any
+    bigint, ``major`` a bigint of magnitude below ``10**17`` (epoch
+    microseconds, milliseconds or counters); a null ``major`` sorts first."""
     dec = "decimal(38,0)"
-    hi = F.coalesce(major.cast(dec), decimal_literal(-_ID_SHIFT))
+    hi = F.coalesce(major.cast(dec), decimal_literal(_NULL_MAJOR))
     lo = minor.cast(dec) + decimal_literal(_ID_SHIFT)
     return (hi * decimal_literal(_ID_SPAN) + lo).cast(dec)

@@ -15,6 +15,8 @@ from tickvault.functions.ordering import trade_order_key
 from tickvault.functions.timeutil import DAY_US, HALF_HOUR_US, HOUR_US, floor_time, utc_day
 
 TRADE_KEY = ["symbol", "trade_id"]
+BAR_COLUMNS = ["symbol", "open_time", "open_price", "high_price", "low_price", "close_price",
+               "volume", "close_time", "num_trades"]
 
 #: Operand type for exact notional sums: prices and quantities carry at most
 #: nine decimals, so products are exact in ``decimal(37,18)``.
@@ -144,13 +146,18 @@ def newest_trades(trades: DataFrame, n: int = 10) -> DataFrame:
             .select("symbol", "trade_id", "price", "qty", "time", "rank"))
 
 
+def hour_end_us(us: Column) -> Column:
+    """End (epoch microseconds) of the right-closed hour ``(end - 1h, end]``
+    holding ``us``."""
+    rem = F.pmod(us, F.lit(HOUR_US))
+    return us - rem + F.when(rem == 0, 0).otherwise(HOUR_US)
+
+
 def hourly_partials(trades: DataFrame) -> DataFrame:
     """Per symbol and right-closed hour ``(end - 1h, end]``: trade count,
     volume, first/last order key and price, high, low."""
-    us = F.unix_micros("time")
-    end_us = us - F.pmod(us, F.lit(HOUR_US)) + F.when(F.pmod(us, F.lit(HOUR_US)) == 0, 0).otherwise(HOUR_US)
     k = _order()
-    return (trades.withColumn("_end_us", end_us)
+    return (trades.withColumn("_end_us", hour_end_us(F.unix_micros("time")))
             .groupBy("symbol", "_end_us").agg(
                 F.min(k).alias("first_key"), F.min_by("price", k).alias("first_price"),
                 F.max(k).alias("last_key"), F.max_by("price", k).alias("last_price"),
