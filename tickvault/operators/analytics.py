@@ -15,6 +15,7 @@ from tickvault.functions.timeutil import HALF_HOUR_US, HOUR_US, floor_time, utc_
 from tickvault.operators import klines as kl
 from tickvault.operators import pandas_steps
 from tickvault.operators import trades as tr
+from tickvault.session import checkpoint_root
 
 
 # ---------------------------------------------------------------------------
@@ -119,35 +120,44 @@ def trade_bursts(trades: DataFrame, gap_seconds: int = 60,
                  slice_us: int = HOUR_US) -> DataFrame:
     """Bursts of trades separated by more than ``gap_seconds`` of silence.
 
-    The previous trade of each trade is found inside ``(symbol, hour)``
-    slices, with the last trade of the previous non-empty slice as carry.
-    A burst starts where the gap exceeds the limit; every trade then joins
-    the latest start at or before it with an as-of join, and bursts are
-    aggregated per ``(symbol, start)``.
+    Trades are scanned in ``(time, trade_id)`` order inside ``(symbol,
+    hour)`` slices: one window pass gives each trade its predecessor and a
+    running count of burst starts. A per-slice summary supplies the last
+    trade time of the previous non-empty slice (for the first trade of a
+    slice) and the number of starts in earlier slices, so every trade gets
+    a global burst number without any task seeing a whole symbol.
     """
-    from tickvault.operators.asof import asof_join
-
     t = tr.first_loads(trades).select("symbol", "trade_id", "time", "qty")
-    us = F.unix_micros("time")
-    t = t.withColumn("_t", us).withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_us)))
+    t = (t.withColumn("_t", F.unix_micros("time"))
+         .withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_us))))
     w = Window.partitionBy("symbol", "_slice").orderBy("_t", "trade_id")
-    t = t.withColumn("_prev", F.lag("_t").over(w))
-    tails = t.groupBy("symbol", "_slice").agg(F.max("_t").alias("_tail"))
-    tails = (tails.withColumn("_prev_tail",
-                              F.lag("_tail").over(Window.partitionBy("symbol").orderBy("_slice")))
-             .select("symbol", "_slice", "_prev_tail"))
-    t = (t.join(tails, ["symbol", "_slice"], "left")
-         .withColumn("_prev", F.coalesce("_prev", "_prev_tail")))
-    starts = (t.where(F.col("_prev").isNull()
-                      | (F.col("_t") - F.col("_prev") > F.lit(gap_seconds * 1_000_000)))
-              .select("symbol", F.col("time").alias("start_time"),
-                      F.col("trade_id").alias("start_id")))
-    j = asof_join(t.select("symbol", "trade_id", "time", "qty"), starts, ["symbol"], "time",
-                  "start_time", "start_id", ["start_time", "start_id"])
-    return (j.groupBy("symbol", F.col("match.start_time").alias("start_time")).agg(
+    gap = F.lit(gap_seconds * 1_000_000)
+    t = (t.withColumn("_prev", F.lag("_t").over(w))
+         .withColumn("_head", F.row_number().over(w) == 1))
+    inner_start = F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") > gap)
+    t = t.withColumn("_inner_starts", F.sum(F.when(inner_start, 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    slices = t.groupBy("symbol", "_slice").agg(
+        F.max("_t").alias("_tail"), F.min("_t").alias("_first"),
+        F.max("_inner_starts").alias("_inner"))
+    ws = Window.partitionBy("symbol").orderBy("_slice")
+    slices = (slices.withColumn("_prev_tail", F.lag("_tail").over(ws))
+              .withColumn("_head_starts",
+                          F.when(F.col("_prev_tail").isNull()
+                                 | (F.col("_first") - F.col("_prev_tail") > gap), 1)
+                          .otherwise(0))
+              .withColumn("_before", F.coalesce(F.sum(F.col("_head_starts") + F.col("_inner"))
+                                                .over(ws.rowsBetween(Window.unboundedPreceding, -1)),
+                                                F.lit(0)))
+              .select("symbol", "_slice", "_head_starts", "_before"))
+    j = t.join(slices, ["symbol", "_slice"])
+    burst = F.col("_before") + F.col("_head_starts") + F.col("_inner_starts")
+    return (j.groupBy("symbol", burst.alias("_burst")).agg(
+        F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("trades"),
-        F.coalesce(F.sum("qty"), F.lit(0.0)).alias("volume")))
+        F.coalesce(F.sum("qty"), F.lit(0.0)).alias("volume"))
+        .select("symbol", "start_time", "end_time", "trades", "volume"))
 
 
 # ---------------------------------------------------------------------------
@@ -315,7 +325,11 @@ def symbol_clusters(klines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     total = F.aggregate("_v", F.lit(0.0), lambda a, b: a + b)
     p = p.withColumn("_v", F.when(total > 0, F.transform("_v", lambda x: x / total))
                      .otherwise(F.col("_v")))
-    feats = p.select("symbol", "vol", "returns", array_to_vector("_v").alias("features"))
+    # k-means passes over its input once per iteration; cut the lineage so
+    # that each pass reads the small profile table, not the bar pipeline.
+    checkpoint_root(klines.sparkSession)
+    feats = p.select("symbol", "vol", "returns",
+                     array_to_vector("_v").alias("features")).checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     return (model.transform(feats)
             .select("symbol", F.col("cluster").cast("int").alias("cluster"),

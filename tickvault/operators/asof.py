@@ -46,13 +46,10 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
          .rowsBetween(Window.unboundedPreceding, 0))
     u = u.withColumn("_in_slice", F.last("_right", ignorenulls=True).over(w))
 
-    # Latest right row of every slice, carried to later slices.
-    key = pack_order_key(F.col("_t"), F.col("_tie"))
-    last_right = (R.withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_us)))
-                  .groupBy(*by, "_slice").agg(F.max_by("_right", key).alias("_last")))
-    probe_slices = (L.select(*by, F.floor(F.col("_t") / F.lit(slice_us)).alias("_slice"))
-                    .distinct())
-    slices = probe_slices.join(last_right, [*by, "_slice"], "full_outer")
+    # Latest right row of every slice that holds rows of either side,
+    # carried forward to later slices by a window over the slice summaries.
+    key = F.when(F.col("_side") == 0, pack_order_key(F.col("_t"), F.col("_tie")))
+    slices = u.groupBy(*by, "_slice").agg(F.max_by("_right", key).alias("_last"))
     ws = (Window.partitionBy(*by).orderBy("_slice")
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = (slices.withColumn("_carry", F.last("_last", ignorenulls=True).over(ws))

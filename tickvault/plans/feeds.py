@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import feeds as fd
@@ -86,17 +86,23 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
     for feed in fd.FEED_ORDER:
         table = fd.FEED_TABLE[feed]
         written = rejected = 0
+        elements = fd.ELEMENTS[feed](raw).persist()
         try:
-            elements = fd.ELEMENTS[feed](raw)
-            overwrite_table(elements.where(F.col("reason").isNull())
-                            .select(*fd.FEED_COLUMNS[feed]), os.path.join(out_dir, table))
-            overwrite_table(fd.rejected_elements(raw, feed),
+            rows = Observation(f"{feed}_rows")
+            rejects = Observation(f"{feed}_rejects")
+            good = elements.where(F.col("reason").isNull()).select(*fd.FEED_COLUMNS[feed])
+            overwrite_table(good.observe(rows, F.count(F.lit(1)).alias("n")),
+                            os.path.join(out_dir, table))
+            bad = elements.where(F.col("reason").isNotNull()).select(
+                F.lit(feed).alias("feed"), "response_id", "reason", "element")
+            overwrite_table(bad.observe(rejects, F.count(F.lit(1)).alias("n")),
                             os.path.join(out_dir, "rejected", feed))
-            written = spark.read.parquet(os.path.join(out_dir, table)).count()
-            rejected = spark.read.parquet(os.path.join(out_dir, "rejected", feed)).count()
+            written, rejected = rows.get["n"], rejects.get["n"]
         except Exception as err:  # one feed's failure must not stop the next
             log.error("loading %s failed: %s", feed, err)
             errors.append((feed, err))
+        finally:
+            elements.unpersist()
         c = counts.get(feed)
         report.append((feed, int(c["responses"]) if c else 0, int(c["failed"]) if c else 0,
                        written, rejected))
