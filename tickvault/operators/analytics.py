@@ -23,22 +23,51 @@ from tickvault.session import checkpoint_root
 
 
 def value_at_ranks(df: DataFrame, group: list[str], value: str,
-                   ranks: dict[str, Column]) -> DataFrame:
+                   ranks: dict[str, Column], around: float | None = None,
+                   accuracy: int = 10_000) -> DataFrame:
     """Per group, the smallest ``value`` whose cumulative count reaches each
     rank. ``ranks`` maps an output name to an expression of ``n`` (the
-    group's count). Also returns ``n``."""
-    hist = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_all = Window.partitionBy(*group)
-    w_cum = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    h = (hist.withColumn("n", F.sum("_c").over(w_all))
-         .withColumn("_cum", F.sum("_c").over(w_cum)))
-    aggs = [F.min(F.when(F.col("_cum") >= r, F.col(value))).alias(name)
-            for name, r in ranks.items()]
-    return h.groupBy(*group).agg(F.first("n").alias("n"), *aggs)
+    group's row count). Also returns ``n``. Null values are ignored.
+
+    Exact at any group size. When ``around`` (the ranks' fraction of ``n``)
+    is given, a ``percentile_approx`` sketch, merged map-side, first brackets
+    the ranks in a value band ``[lo, hi]`` whose rank error is bounded by
+    ``n / accuracy``; only values inside the band are counted one by one,
+    and rows below it are counted in bulk. A group's ordered scan then holds
+    about ``20 n / accuracy`` rows instead of ``n``.
+    """
+    d = df.where(F.col(value).isNotNull())
+    w_cum = (Window.partitionBy(*group).orderBy(F.col("_v").asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, 0))
+    out = [F.min(F.when(F.col("_cum") >= r, F.col("_v"))).alias(name)
+           for name, r in ranks.items()]
+    if around is None:
+        hist = d.groupBy(*group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+        h = (hist.withColumn("n", F.sum("_c").over(Window.partitionBy(*group)))
+             .withColumn("_cum", F.sum("_c").over(w_cum)))
+        return h.groupBy(*group).agg(F.first("n").alias("n"), *out)
+    delta = 10.0 / accuracy
+    fr = [max(around - delta, 0.0), min(around + delta, 1.0)]
+    stats = d.groupBy(*group).agg(F.count(F.lit(1)).alias("n"),
+                                  F.percentile_approx(value, fr, accuracy).alias("_band"))
+    # The upper bound is trusted only when the band spans several ranks.
+    wide = F.col("n") * F.lit(delta - 1.0 / accuracy) >= 2
+    stats = stats.select(*group, "n", F.col("_band")[0].alias("_lo"),
+                         F.when(wide, F.col("_band")[1]).alias("_hi"))
+    j = d.join(stats, group)
+    below = F.col(value) < F.col("_lo")
+    above = F.col("_hi").isNotNull() & (F.col(value) > F.col("_hi"))
+    # Rows below the band collapse into one null-valued bucket that sorts first.
+    hist = (j.where(~above)
+            .groupBy(*group, "n", F.when(~below, F.col(value)).alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_c")))
+    h = hist.withColumn("_cum", F.sum("_c").over(w_cum))
+    return h.groupBy(*group).agg(F.first("n").alias("n"), *out)
 
 
 def exact_median(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Per group: ``median`` (mean of the two middle values for an even count)."""
+    """Per group: ``median`` (mean of the two middle values for an even count).
+    Meant for time-bounded groups such as one symbol's 30-minute bucket."""
     n = F.col("n")
     r = value_at_ranks(df, group, value, {
         "_lo": F.floor((n + 1) / 2), "_hi": F.floor(n / 2) + 1})
@@ -66,7 +95,8 @@ def trade_size_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame
 def large_trades(trades: DataFrame, q: float = 0.99) -> DataFrame:
     """Trades at or above their symbol's nearest-rank ``q`` quantile of size."""
     t = tr.first_loads(trades).where(F.col("qty").isNotNull())
-    thr = value_at_ranks(t, ["symbol"], "qty", {"threshold": F.ceil(F.col("n") * F.lit(q))})
+    thr = value_at_ranks(t, ["symbol"], "qty", {"threshold": F.ceil(F.col("n") * F.lit(q))},
+                         around=q)
     return (t.join(thr.select("symbol", "threshold"), "symbol")
             .where(F.col("qty") >= F.col("threshold"))
             .select("symbol", "trade_id", "time", "price", "qty", "threshold"))

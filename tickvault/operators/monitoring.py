@@ -53,28 +53,21 @@ def message_lags(messages: DataFrame) -> DataFrame:
 def cdc_latency(messages: DataFrame) -> DataFrame:
     """Capture lag per topic and UTC hour: count, nearest-rank p50/p99, max.
 
-    Exact quantiles without collecting a group: lags are counted per
-    distinct value first (map-side combined), and the cumulative count over
-    the distinct values finds the smallest lag reaching ``ceil(q * n)``.
+    Exact quantiles without collecting a group's rows: lags are counted per
+    distinct value first (map-side combined), and a cumulative count over the
+    distinct values of the hour finds each rank (see ``value_at_ranks``).
     """
+    from tickvault.operators.analytics import value_at_ranks
+
+    us = F.unix_micros("timestamp")
     lags = message_lags(messages).withColumn(
-        "hour", F.timestamp_micros(F.unix_micros("timestamp")
-                                   - F.pmod(F.unix_micros("timestamp"), F.lit(HOUR_US))))
-    hist = lags.groupBy("topic", "hour", "lag_ms").agg(F.count(F.lit(1)).alias("c"))
-    w_all = Window.partitionBy("topic", "hour")
-    w_cum = w_all.orderBy("lag_ms").rowsBetween(Window.unboundedPreceding, 0)
-    h = (hist.withColumn("n", F.sum("c").over(w_all))
-         .withColumn("cum", F.sum("c").over(w_cum)))
-
-    def nearest_rank(q: float):
-        need = F.ceil(F.col("n") * F.lit(q))
-        return F.min(F.when(F.col("cum") >= need, F.col("lag_ms")))
-
-    return h.groupBy("topic", "hour").agg(
-        F.first("n").alias("messages"),
-        nearest_rank(0.5).alias("p50_ms"),
-        nearest_rank(0.99).alias("p99_ms"),
-        F.max("lag_ms").alias("max_ms"))
+        "hour", F.timestamp_micros(us - F.pmod(us, F.lit(HOUR_US))))
+    key = ["topic", "hour"]
+    n = F.col("n")
+    q = value_at_ranks(lags, key, "lag_ms", {"p50_ms": F.ceil(n * 0.5),
+                                             "p99_ms": F.ceil(n * 0.99),
+                                             "max_ms": n})
+    return q.select("topic", "hour", F.col("n").alias("messages"), "p50_ms", "p99_ms", "max_ms")
 
 
 def late_changes(messages: DataFrame, threshold_ms: int = 300_000) -> DataFrame:
