@@ -36,13 +36,16 @@ def split_responses(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def failed_responses(raw: DataFrame) -> DataFrame:
     """Each non-200 response once, columns unchanged."""
-    _, failed = split_responses(distinct_responses(raw))
-    return failed.select("response_id", "feed", "symbol", "status", "body", "fetched_at")
+    _, failed = split_responses(raw)
+    return distinct_responses(failed).select("response_id", "feed", "symbol", "status", "body", "fetched_at")
 
 
 def _ok_feed(raw: DataFrame, feed: str) -> DataFrame:
-    ok, _ = split_responses(distinct_responses(raw).where(F.col("feed") == feed))
-    return ok
+    """Status-200 responses of one feed, once each. Copies of a response are
+    identical, so the feed and status filters run before the de-duplication
+    and only that feed's successful responses are shuffled."""
+    ok, _ = split_responses(raw.where(F.col("feed") == feed))
+    return distinct_responses(ok)
 
 
 def _json_kind(body: Column) -> Column:
