@@ -18,7 +18,6 @@ Two parsing paths serve two needs:
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +85,35 @@ def flatten_changes(decoded: DataFrame, spec: schemas.TableSpec) -> DataFrame:
     )
 
 
+def drop_reason() -> Column:
+    """Why a decoded message does not become a serving row: ``tombstone``
+    (null value), ``unparsed`` (no envelope with an op), ``not_insert``,
+    ``no_image`` (no after object) or ``no_key`` (no whole ``after.id``);
+    null for a row the serving table keeps."""
+    return (F.when(F.col("value").isNull(), F.lit("tombstone"))
+            .when(F.col("env.op").isNull(), F.lit("unparsed"))
+            .when(F.col("env.op") != "c", F.lit("not_insert"))
+            .when(F.col("env.after").isNull(), F.lit("no_image"))
+            .when(F.col("env.after.id").isNull(), F.lit("no_key")))
+
+
+def serving_drops(messages: DataFrame,
+                  prefix: str = schemas.DEFAULT_TOPIC_PREFIX) -> DataFrame:
+    """Per table and reason, the message rows (copies included) that the
+    serving streams drop. Each topic's messages are decoded with that
+    table's envelope, exactly as its stream decodes them."""
+    parts = []
+    for spec in schemas.FEED_TABLES:
+        d = decode_envelopes(topic_messages(messages, spec.name, prefix), spec)
+        parts.append(d.select(F.lit(spec.name).alias("table_name"),
+                              drop_reason().alias("reason")))
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    return (u.where(F.col("reason").isNotNull()).groupBy("table_name", "reason")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def inserted_rows(messages: DataFrame, spec: schemas.TableSpec,
                   prefix: str = schemas.DEFAULT_TOPIC_PREFIX) -> DataFrame:
     """Rows a table's change stream inserted: one per message row that

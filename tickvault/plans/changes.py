@@ -95,6 +95,11 @@ def serving_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.serving_row_counts(_messages(spark, tables_dir))
 
 
+def serving_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and reason, change messages the serving streams drop."""
+    return ch.serving_drops(_messages(spark, tables_dir))
+
+
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trades table folded from its change log."""
     return ch.apply_changes(_messages(spark, tables_dir), schemas.RECENT_TRADES)
