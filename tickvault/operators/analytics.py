@@ -225,10 +225,14 @@ def market_breadth(trades: DataFrame) -> DataFrame:
 
 
 def _pearson(n: Column, sx, sy, sxx, syy, sxy) -> Column:
+    """Pearson correlation from sums; null when a series is constant. A
+    constant series leaves only rounding residue in its centred sum of
+    squares, so variances below ``1e-9`` of the raw sum count as zero."""
     cov = sxy - sx * sy / n
     va = sxx - sx * sx / n
     vb = syy - sy * sy / n
-    return F.when((va > 0) & (vb > 0), cov / F.sqrt(va * vb))
+    flat = (va <= F.lit(1e-9) * sxx) | (vb <= F.lit(1e-9) * syy)
+    return F.when(~flat, cov / F.sqrt(va * vb))
 
 
 def return_correlation(klines: DataFrame, min_pairs: int = 3) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tickvault.operators import feeds as fd
 from tickvault.session import job_dir
 from tickvault.sources import requests as rq
-from tickvault.sources.sinks import overwrite_table
+from tickvault.sources.sinks import write_new_table
 from tickvault.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -64,11 +65,13 @@ def fetch_with(spark: SparkSession, tables_dir: str, transport, tasks: int = 16)
 
 
 def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Load landed responses into the five feed tables under ``out_dir``.
+    """Load landed responses into the five feed tables under ``out_dir``, a
+    folder this run creates.
 
-    Feeds load in the order price, ticker, klines, trades, depth. Each feed
-    table is rebuilt from all landed responses, so a rerun after a stop
-    writes every response exactly once. Failed responses and rejected
+    Feeds load in the order price, ticker, klines, trades, depth. Each run
+    builds complete feed tables from all landed responses in its own folder,
+    so a rerun after a stop loads every response exactly once and never
+    appends to a partial earlier run. Failed responses and rejected
     elements are written beside the tables with their status, body and
     reason. A feed that fails does not stop the others; the error is raised
     once all feeds have been tried.
@@ -81,7 +84,7 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
     counts = {r["feed"]: r for r in responses.groupBy("feed").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(~F.col("status").eqNullSafe(200), 1)).alias("failed")).collect()}
-    overwrite_table(fd.failed_responses(raw), os.path.join(out_dir, "failed_responses"))
+    write_new_table(fd.failed_responses(raw), os.path.join(out_dir, "failed_responses"))
     report, errors = [], []
     for feed in fd.FEED_ORDER:
         table = fd.FEED_TABLE[feed]
@@ -91,11 +94,11 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
             rows = Observation(f"{feed}_rows")
             rejects = Observation(f"{feed}_rejects")
             good = elements.where(F.col("reason").isNull()).select(*fd.FEED_COLUMNS[feed])
-            overwrite_table(good.observe(rows, F.count(F.lit(1)).alias("n")),
+            write_new_table(good.observe(rows, F.count(F.lit(1)).alias("n")),
                             os.path.join(out_dir, table))
             bad = elements.where(F.col("reason").isNotNull()).select(
                 F.lit(feed).alias("feed"), "response_id", "reason", "element")
-            overwrite_table(bad.observe(rejects, F.count(F.lit(1)).alias("n")),
+            write_new_table(bad.observe(rejects, F.count(F.lit(1)).alias("n")),
                             os.path.join(out_dir, "rejected", feed))
             written, rejected = rows.get["n"], rejects.get["n"]
         except Exception as err:  # one feed's failure must not stop the next
@@ -116,7 +119,8 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
 def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed responses into feed tables under the checkpoint
     folder and report per feed what was loaded and what failed."""
-    out = job_dir(spark, "ingest_snapshot", _folder_tag(tables_dir))
+    run = uuid.uuid4().hex
+    out = job_dir(spark, "ingest_snapshot", _folder_tag(tables_dir), f"run-{run}")
     return ingest(_raw(spark, tables_dir), out)
 
 

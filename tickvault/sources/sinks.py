@@ -1,8 +1,9 @@
 """Writers for landed and mirrored tables.
 
 All writes are whole-DataFrame writes done by the executors; nothing passes
-through the driver. ``overwrite_table`` replaces a table atomically per
-job, which makes rebuild jobs safe to rerun; ``append_table`` adds rows.
+through the driver. Writers never delete: ``write_new_table`` refuses an
+existing path (rebuild jobs write each run into a fresh folder), and
+``append_table`` adds rows.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str)
     df.write.mode("append").format(fmt).options(**options).save(path)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+def write_new_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
+    """Write ``df`` as a new table at ``path``; fails if ``path`` exists."""
+    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000,
