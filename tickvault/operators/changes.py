@@ -162,28 +162,34 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     df = with_columns_once(messages, {"text": text, "v": parse_variant(text)})
     df = with_columns_once(df, {"before_fields": object_entries(F.col("v"), "$.before"),
                                 "after_fields": object_entries(F.col("v"), "$.after")})
-    df = df.withColumn("mistyped", _mistyped(F.col("before_fields"), F.col("after_fields"),
-                                             F.col("topic")))
+    df = with_columns_once(df, {"mistyped": _mistyped(F.col("before_fields"),
+                                                      F.col("after_fields"), F.col("topic"))})
     v = F.col("v")
     op_type = json_type(v, "$.op")
     reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
               .when(~is_object(v), F.lit("malformed"))
               .when(op_type.isNull() | (op_type == "VOID"), F.lit("no_op"))
               .when(F.col("mistyped"), F.lit("mistyped")))
-    return df.withColumn("reason", reason)
+    return with_columns_once(df, {"reason": reason})
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; copies are identical."""
-    return messages.dropDuplicates(["topic", "partition", "offset"])
+    """One row per ``(topic, partition, offset)``. Copies are identical, so
+    a plain ``distinct`` over the selected columns is the same thing; it
+    plans as a hash aggregate keyed by all columns (``dropDuplicates`` with
+    a binary payload would need a sort-based aggregate)."""
+    return messages.distinct()
 
 
 def quarantine_changes(messages: DataFrame) -> DataFrame:
-    """Unusable messages, once each, with the reason and the text."""
-    classified = classify_messages(distinct_messages(messages))
+    """Unusable messages, once each, with the reason and the text.
+
+    Every delivery is classified, and only the unusable ones (a few percent)
+    are de-duplicated, so the shuffle carries those alone."""
+    classified = classify_messages(messages.select("topic", "partition", "offset", "value"))
     return (classified.where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason",
-                    F.col("text").alias("value")))
+            .select("topic", "partition", "offset", "reason", F.col("text").alias("value"))
+            .distinct())
 
 
 def decode_changes(messages: DataFrame) -> DataFrame:
@@ -306,7 +312,7 @@ def row_history(messages: DataFrame, spec: schemas.TableSpec = schemas.RECENT_TR
     key updated very often is spread over many tasks; a per-slice summary
     supplies the next slice's first event and the versions before the slice.
     """
-    events = change_events(messages, spec, prefix).dropDuplicates(["partition", "offset"])
+    events = change_events(messages, spec, prefix).distinct()
     ev = events.withColumn(
         "_chunk", F.floor(F.coalesce(F.col("ts_ms"), F.lit(-(2 ** 62))) / F.lit(chunk_ms)))
     order = [F.col("ts_ms").asc_nulls_first(), F.col("offset")]

@@ -24,8 +24,10 @@ FEED_TABLE = {"price": "latest_prices", "ticker": "daily_ticker", "klines": "kli
 
 
 def distinct_responses(raw: DataFrame) -> DataFrame:
-    """One row per ``response_id``."""
-    return raw.dropDuplicates(["response_id"])
+    """One row per ``response_id``. Landed copies are identical rows, so a
+    ``distinct`` (a hash aggregate keyed by all columns) is the same thing
+    and avoids a sort-based aggregate over the bodies."""
+    return raw.distinct()
 
 
 def split_responses(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

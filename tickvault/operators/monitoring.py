@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault import schemas
-from tickvault.functions.jsonfit import is_object, json_long, object_entries, parse_variant
+from tickvault.functions.jsonfit import is_object, json_long, json_type, object_entries, parse_variant
 from tickvault.functions.once import with_columns_once
 from tickvault.functions.timeutil import HOUR_US, epoch_ms
-from tickvault.operators.changes import distinct_messages, message_kinds, message_text
+from tickvault.operators.changes import message_kinds, message_text
 from tickvault.operators.sequences import integer_gaps
 
 _MSG_KEY = ["topic", "partition", "offset"]
@@ -42,11 +42,15 @@ def offset_gaps(messages: DataFrame, chunk_width: int = 1_000_000) -> DataFrame:
 def message_lags(messages: DataFrame) -> DataFrame:
     """Distinct messages whose value is a JSON object with a whole ``ts_ms``,
     with ``lag_ms`` = broker time minus ``ts_ms``."""
-    d = with_columns_once(distinct_messages(messages),
-                          {"v": parse_variant(message_text(F.col("value")))})
+    d = with_columns_once(messages, {"v": parse_variant(message_text(F.col("value")))})
+    op = F.when(json_type(F.col("v"), "$.op") == "STRING", F.variant_get("v", "$.op", "string"))
     d = with_columns_once(d, {"ts_ms": F.when(is_object(F.col("v")),
-                                               json_long(F.col("v"), "$.ts_ms"))})
+                                               json_long(F.col("v"), "$.ts_ms")),
+                              "op": op})
+    # Copies of a message are identical: de-duplicate the small parsed
+    # columns instead of the payload.
     return (d.where(F.col("ts_ms").isNotNull())
+            .select("topic", "partition", "offset", "timestamp", "ts_ms", "op").distinct()
             .withColumn("lag_ms", epoch_ms(F.col("timestamp")) - F.col("ts_ms")))
 
 
@@ -73,16 +77,13 @@ def cdc_latency(messages: DataFrame) -> DataFrame:
 def late_changes(messages: DataFrame, threshold_ms: int = 300_000) -> DataFrame:
     """Messages that reached the broker more than ``threshold_ms`` after capture."""
     lags = message_lags(messages)
-    op = F.when(F.schema_of_variant(F.variant_get("v", "$.op", "variant")) == "STRING",
-                F.variant_get("v", "$.op", "string"))
     return (lags.where(F.col("lag_ms") > threshold_ms)
-            .select("topic", "partition", "offset", op.alias("op"), "ts_ms",
-                    "timestamp", "lag_ms"))
+            .select("topic", "partition", "offset", "op", "ts_ms", "timestamp", "lag_ms"))
 
 
 def unknown_fields(messages: DataFrame) -> DataFrame:
     """Per topic and undeclared field name: messages whose images carry it."""
-    d = with_columns_once(distinct_messages(messages).select("topic", "partition", "offset", "value"),
+    d = with_columns_once(messages.select("topic", "partition", "offset", "value"),
                           {"v": parse_variant(message_text(F.col("value")))})
     d = d.where(is_object(F.col("v")))
 
@@ -94,11 +95,13 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
     fields = F.array_distinct(F.concat(F.coalesce(keys("$.before"), F.array()),
                                        F.coalesce(keys("$.after"), F.array())))
     table = F.substring_index(F.col("topic"), ".", -1)
-    exploded = d.select("topic", table.alias("_t"), F.explode(fields).alias("field"))
+    exploded = d.select("topic", "partition", "offset", table.alias("_t"),
+                        F.explode(fields).alias("field"))
     known = F.coalesce(F.array_contains(F.element_at(declared, F.col("_t")), F.col("field")),
                        F.lit(False))
-    return (exploded.where(~known).groupBy("topic", "field")
-            .agg(F.count(F.lit(1)).alias("messages")))
+    # A message counts once per field however often it was delivered.
+    return (exploded.where(~known).select("topic", "partition", "offset", "field").distinct()
+            .groupBy("topic", "field").agg(F.count(F.lit(1)).alias("messages")))
 
 
 def serving_row_counts(messages: DataFrame,
