@@ -64,6 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Layout version of the state the jobs keep; a change of layout starts new
+#: state instead of reading state written by another version.
+STATE_VERSION = "v1"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the checkpoint root for one job's state."""
-    return os.path.join(checkpoint_root(spark), "tickvault", *parts)
+    return os.path.join(checkpoint_root(spark), "tickvault", STATE_VERSION, *parts)
