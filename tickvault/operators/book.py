@@ -111,3 +111,38 @@ def liquidity_daily(book: DataFrame, n: int = 5) -> DataFrame:
                 F.count(F.lit(1)).alias("snapshots"),
                 F.avg("spread_bps").alias("mean_spread_bps"),
                 F.avg(F.col("bid_qty") + F.col("ask_qty")).alias("mean_depth")))
+
+
+def book_changes(book: DataFrame) -> DataFrame:
+    """Per snapshot, how its levels differ from the symbol's previous
+    snapshot (by snapshot time, ties by update id).
+
+    ``added`` levels are prices the previous snapshot lacked on that side,
+    ``removed`` the reverse, ``resized`` prices whose quantity changed and
+    ``unchanged`` the rest. The first snapshot of a symbol has no previous
+    one and gives no row. Snapshots are ordered with a window over snapshot
+    times (one row per poll), not over levels.
+    """
+    times = snapshot_times(book)
+    w = Window.partitionBy("symbol").orderBy("snapshot_time", "update_id")
+    pairs = (times.withColumn("prev_update_id", F.lag("update_id").over(w))
+             .where(F.col("prev_update_id").isNotNull())
+             .select("symbol", "update_id", "prev_update_id"))
+    lv = snapshot_levels(book).select("symbol", "update_id", "side", "price", "quantity")
+    cur = lv.join(pairs, ["symbol", "update_id"])
+    prev = lv.select("symbol", F.col("update_id").alias("prev_update_id"), "side", "price",
+                     F.col("quantity").alias("prev_quantity"))
+    j = (cur.join(prev, ["symbol", "prev_update_id", "side", "price"], "full_outer")
+         .join(pairs.select("symbol", F.col("update_id").alias("_u"), "prev_update_id"),
+               ["symbol", "prev_update_id"]))
+    j = j.withColumn("update_id", F.coalesce("update_id", "_u"))
+    kind = (F.when(F.col("prev_quantity").isNull() & F.col("quantity").isNotNull(), "added")
+            .when(F.col("quantity").isNull() & F.col("prev_quantity").isNotNull(), "removed")
+            .when(F.col("quantity") != F.col("prev_quantity"), "resized")
+            .otherwise("unchanged"))
+    j = j.withColumn("_kind", kind)
+    return j.groupBy("symbol", "update_id", "prev_update_id").agg(
+        F.count(F.when(F.col("_kind") == "added", 1)).alias("added"),
+        F.count(F.when(F.col("_kind") == "removed", 1)).alias("removed"),
+        F.count(F.when(F.col("_kind") == "resized", 1)).alias("resized"),
+        F.count(F.when(F.col("_kind") == "unchanged", 1)).alias("unchanged"))

@@ -284,3 +284,8 @@ def crossed_books(spark: SparkSession, tables_dir: str) -> DataFrame:
 def liquidity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily snapshot count, mean spread and mean top-five depth per symbol."""
     return bk.liquidity_daily(_book(spark, tables_dir), 5)
+
+
+def book_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Levels added, removed, resized and unchanged against the previous snapshot."""
+    return bk.book_changes(_book(spark, tables_dir))
