@@ -39,7 +39,9 @@ def object_entries(v: Column, path: str = "$") -> Column:
 
 
 def is_object(v: Column, path: str = "$") -> Column:
-    return F.coalesce(json_type(v, path).startswith("OBJECT<"), F.lit(False))
+    """True when the value at ``path`` is a JSON object. Casting to an empty
+    struct tests the type without rendering the object's whole schema."""
+    return F.try_variant_get(v, path, "struct<>").isNotNull()
 
 
 def _is_integral(typ: Column) -> Column:
@@ -50,20 +52,6 @@ def _is_number(typ: Column) -> Column:
     return _is_integral(typ) | typ.startswith("DECIMAL(") | typ.isin("DOUBLE", "FLOAT")
 
 
-def value_fits(value: Column, declared: Column) -> Column:
-    """True when a variant ``value`` fits the type named by ``declared``
-    (``string``, ``double``, ``bigint``, ``int``); an undeclared (null)
-    type, JSON null and a missing value always fit."""
-    typ = F.schema_of_variant(value)
-    whole = F.try_variant_get(value, "$", "bigint")
-    ok = (F.when(declared == "string", (typ == "STRING") | _is_number(typ))
-          .when(declared == "double", _is_number(typ))
-          .when(declared == "bigint", _is_integral(typ))
-          .when(declared == "int", _is_integral(typ) & whole.between(-(2 ** 31), 2 ** 31 - 1))
-          .otherwise(F.lit(True)))
-    return declared.isNull() | value.isNull() | (typ == "VOID") | F.coalesce(ok, F.lit(False))
-
-
 def json_long(v: Column, path: str) -> Column:
     """A whole JSON number at ``path`` as bigint; null for anything else."""
     return F.when(_is_integral(json_type(v, path)), F.try_variant_get(v, path, "bigint"))

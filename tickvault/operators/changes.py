@@ -27,8 +27,6 @@ from tickvault.functions.once import with_columns_once
 from tickvault.functions.ordering import pack_order_key
 from tickvault.functions.jsonfit import (
     is_object,
-    object_entries,
-    value_fits,
     json_long,
     json_text,
     json_type,
@@ -126,28 +124,44 @@ def inserted_rows(messages: DataFrame, spec: schemas.TableSpec,
 # Classification with reasons
 
 
-def declared_field_types() -> Column:
-    """Map from ``<table>.<field>`` to the declared image type name."""
-    pairs = [x for spec in schemas.FEED_TABLES for name, typ in spec.image
-             for x in (F.lit(f"{spec.name}.{name}"), F.lit(typ))]
-    return F.create_map(*pairs)
+_INTEGRAL = "(TINYINT|SMALLINT|INT|BIGINT)"
+_NUMBER = r"(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT)"
+#: JSON type names each declared type accepts; VOID is JSON null or absent.
+_ACCEPTS = {
+    "string": f"(STRING|{_NUMBER}|VOID)",
+    "double": f"({_NUMBER}|VOID)",
+    "bigint": f"({_INTEGRAL}|VOID)",
+    "int": f"({_INTEGRAL}|VOID)",
+}
 
 
-def _mistyped(before: Column, after: Column, topic: Column) -> Column:
-    """True when some ``before``/``after`` field breaks the topic's schema.
+def _image_fits(v: Column, image: str, spec: schemas.TableSpec) -> Column:
+    """True when every declared field of the ``image`` object fits its type.
 
-    Images arrive as ``map<string, variant>``; one lambda checks every entry
-    against the declared type looked up by ``<table>.<field>``.
+    The JSON type names of the declared fields are joined into one string
+    and matched against one pattern per table, so the check is a handful of
+    generated-code calls per message instead of an interpreted loop.
     """
-    declared = declared_field_types()
+    types = F.concat_ws(";", *[
+        F.coalesce(json_type(v, f"$.{image}.{name}"), F.lit("VOID")) for name in spec.image_names])
+    pattern = "^" + ";".join(_ACCEPTS[typ] for _, typ in spec.image) + "$"
+    fits = types.rlike(pattern)
+    for name, typ in spec.image:
+        if typ == "int":
+            whole = json_long(v, f"$.{image}.{name}")
+            fits = fits & (whole.isNull() | whole.between(-(2 ** 31), 2 ** 31 - 1))
+    return ~is_object(v, f"$.{image}") | fits
+
+
+def _mistyped(v: Column, topic: Column) -> Column:
+    """True when a ``before``/``after`` field breaks the topic's declared types."""
     table = F.substring_index(topic, ".", -1)
-
-    def bad(image: Column) -> Column:
-        return F.coalesce(F.exists(F.map_entries(image), lambda e: ~value_fits(
-            e["value"], F.element_at(declared, F.concat(table, F.lit("."), e["key"])))),
-            F.lit(False))
-
-    return bad(before) | bad(after)
+    branches = None
+    for spec in schemas.FEED_TABLES:
+        bad = ~(_image_fits(v, "before", spec) & _image_fits(v, "after", spec))
+        cond = table == spec.name
+        branches = F.when(cond, bad) if branches is None else branches.when(cond, bad)
+    return F.coalesce(branches, F.lit(False))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -160,10 +174,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     text = message_text(F.col("value"))
     df = with_columns_once(messages, {"text": text, "v": parse_variant(text)})
-    df = with_columns_once(df, {"before_fields": object_entries(F.col("v"), "$.before"),
-                                "after_fields": object_entries(F.col("v"), "$.after")})
-    df = with_columns_once(df, {"mistyped": _mistyped(F.col("before_fields"),
-                                                      F.col("after_fields"), F.col("topic"))})
+    df = with_columns_once(df, {"mistyped": _mistyped(F.col("v"), F.col("topic"))})
     v = F.col("v")
     op_type = json_type(v, "$.op")
     reason = (F.when(F.col("value").isNull(), F.lit("tombstone"))
@@ -209,8 +220,8 @@ def decode_changes(messages: DataFrame) -> DataFrame:
         unless_tomb(json_text(v, "$.op")).alias("op"),
         unless_tomb(json_long(v, "$.ts_ms")).alias("ts_ms"),
         unless_tomb(row_id).alias("row_id"),
-        unless_tomb(F.col("before_fields").isNotNull()).alias("has_before"),
-        unless_tomb(F.col("after_fields").isNotNull()).alias("has_after"),
+        unless_tomb(is_object(v, "$.before")).alias("has_before"),
+        unless_tomb(is_object(v, "$.after")).alias("has_after"),
         (~tomb & (~obj | F.col("mistyped"))).alias("corrupt"),
     )
 
