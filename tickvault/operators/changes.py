@@ -184,14 +184,6 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return with_columns_once(df, {"reason": reason})
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``. Copies are identical, so
-    a plain ``distinct`` over the selected columns is the same thing; it
-    plans as a hash aggregate keyed by all columns (``dropDuplicates`` with
-    a binary payload would need a sort-based aggregate)."""
-    return messages.distinct()
-
-
 def quarantine_changes(messages: DataFrame) -> DataFrame:
     """Unusable messages, once each, with the reason and the text.
 

@@ -61,12 +61,6 @@ def reconcile_bars(klines: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 
-def _hour_end(us):
-    """End of the right-closed hour ``(end - 1h, end]`` holding ``us``."""
-    rem = F.pmod(us, F.lit(HOUR_US))
-    return us - rem + F.when(rem == 0, 0).otherwise(HOUR_US)
-
-
 def reconcile_ticker(ticker: DataFrame, trades: DataFrame,
                      slice_us: int = HOUR_US) -> DataFrame:
     """Each reported ticker against count, volume and last price rebuilt from
@@ -80,7 +74,7 @@ def reconcile_ticker(ticker: DataFrame, trades: DataFrame,
     """
     t = tr.priced_trades(trades).select("symbol", "trade_id", "time", "price", "qty")
     us = F.unix_micros("time")
-    t = t.withColumn("_e", _hour_end(us))
+    t = t.withColumn("_e", tr.hour_end_us(us))
     w_run = (Window.partitionBy("symbol", "_e").orderBy("time", "trade_id")
              .rowsBetween(Window.unboundedPreceding, 0))
     w_rest = (Window.partitionBy("symbol", "_e").orderBy("time", "trade_id")
@@ -97,7 +91,7 @@ def reconcile_ticker(ticker: DataFrame, trades: DataFrame,
                        F.col("volume").alias("reported_volume"),
                        F.col("last_price").alias("reported_last"))
     o_us, c_us = F.unix_micros("open_time"), F.unix_micros("close_time")
-    tk = tk.withColumn("_eo", _hour_end(o_us)).withColumn("_ec", _hour_end(c_us))
+    tk = tk.withColumn("_eo", tr.hour_end_us(o_us)).withColumn("_ec", tr.hour_end_us(c_us))
 
     # Running sums at the window ends: trades of the end's own hour at or
     # before the end. Left end: the trades after open_time in its hour.
