@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.functions.ordering import pack_order_key
 from tickvault.functions.timeutil import HOUR_US
 
 
@@ -42,17 +41,19 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str,
                      F.struct(*right_cols).alias("_right"))
     u = L.unionByName(R).withColumn("_slice", F.floor(F.col("_t") / F.lit(slice_us)))
     w = (Window.partitionBy(*by, "_slice")
-         .orderBy("_t", "_side", F.col("_tie").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    u = u.withColumn("_in_slice", F.last("_right", ignorenulls=True).over(w))
+         .orderBy("_t", "_side", F.col("_tie").asc_nulls_first()))
+    u = (u.withColumn("_in_slice", F.last("_right", ignorenulls=True)
+                      .over(w.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("_slice_end", F.lead("_side").over(w).isNull()))
 
-    # Latest right row of every slice that holds rows of either side,
-    # carried forward to later slices by a window over the slice summaries.
-    key = F.when(F.col("_side") == 0, pack_order_key(F.col("_t"), F.col("_tie")))
-    slices = u.groupBy(*by, "_slice").agg(F.max_by("_right", key).alias("_last"))
+    # The last row of each slice carries the slice's latest right row; one
+    # row per slice is carried forward to later slices by a window over the
+    # slice summaries, which are small, so no second pass over the rows.
     ws = (Window.partitionBy(*by).orderBy("_slice")
           .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (slices.withColumn("_carry", F.last("_last", ignorenulls=True).over(ws))
+    carry = (u.where(F.col("_slice_end"))
+             .select(*by, "_slice", F.col("_in_slice").alias("_last"))
+             .withColumn("_carry", F.last("_last", ignorenulls=True).over(ws))
              .select(*by, "_slice", "_carry"))
     probes = u.where(F.col("_side") == 1).join(carry, [*by, "_slice"], "left")
     return probes.select("_left.*", F.coalesce("_in_slice", "_carry").alias("match"))
