@@ -3,7 +3,8 @@
 Spark has no native as-of join. Both sides are unioned and sorted per
 ``(by, time slice)``; a running ``last(..., ignorenulls)`` carries the latest
 right row forward. Left rows whose slice has no earlier right row take the
-carry of the previous non-empty slice, found on a small per-slice summary.
+carry of earlier slices, read from the last row of each slice (one row per
+slice) with a small window over those rows.
 No task receives more than one slice of one key, so a hot symbol is spread
 over many tasks and no pairs are ever formed.
 """
