@@ -74,3 +74,31 @@ def test_ingest_report_matches_normalisers_and_reruns(spark, data_root):
         assert r.responses == len(sub)
         assert r.failed == int((sub["status"] != 200).sum())
         assert r.rows_written == job(spark, folder).count()
+
+
+def test_incremental_ingest_loads_each_response_once(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tickvault.session import checkpoint_root
+
+    checkpoint_root(spark)
+    folder = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(os.path.join(folder, "raw_responses.parquet"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first_half = raw.where(F.col("response_id") % 2 == 0)
+    r1 = {r.feed: r for r in feeds.ingest_incremental(first_half, out).collect()}
+    r2 = {r.feed: r for r in feeds.ingest_incremental(raw, out).collect()}
+    r3 = {r.feed: r for r in feeds.ingest_incremental(raw, out).collect()}
+    assert all(r.responses == 0 and r.rows_written == 0 for r in r3.values())
+    for table, job in (("recent_trades", feeds.normalize_trades),
+                       ("order_book", feeds.normalize_depth),
+                       ("klines", feeds.normalize_klines)):
+        landed = feeds.landed_table(spark, out, table)
+        assert landed.count() == job(spark, folder).count()
+    total = sum(r.responses for r in r1.values()) + sum(r.responses for r in r2.values())
+    assert total == raw.select("response_id").distinct().count()
+    # Rows of a run that never committed stay invisible.
+    before = feeds.landed_table(spark, out, "recent_trades").count()
+    feeds.landed_table(spark, out, "recent_trades").withColumn("load_run", F.lit("stopped")) \
+        .write.mode("append").partitionBy("load_run").parquet(os.path.join(out, "recent_trades"))
+    assert feeds.landed_table(spark, out, "recent_trades").count() == before

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import feeds as fd
-from tickvault.session import job_dir
+from tickvault.session import checkpoint_root, job_dir
 from tickvault.sources import requests as rq
 from tickvault.sources.sinks import write_new_table
 from tickvault.sources.tables import Tables
@@ -116,6 +116,85 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
                 "rows_rejected bigint")
 
 
+def _committed_runs(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Ledger rows ``(load_run, response_id)`` of runs that finished."""
+    ledger = os.path.join(out_dir, "_loads")
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    return spark.read.parquet(ledger)
+
+
+def ingest_incremental(raw: DataFrame, out_dir: str, run: str | None = None) -> DataFrame:
+    """Load only responses that no finished run has loaded yet.
+
+    Each run writes its rows into ``load_run=<run>`` partitions of the five
+    feed tables and of the rejects, then commits by writing its ledger of
+    loaded response ids last. Readers (``landed_table``) see committed runs
+    only, so a run that stopped part-way stays invisible and its responses
+    are loaded by the next run; nothing is deleted and no response is
+    loaded twice. Returns the per-feed report of this run.
+    """
+    spark = raw.sparkSession
+    checkpoint_root(spark)
+    run = run or uuid.uuid4().hex
+    done = _committed_runs(spark, out_dir)
+    new = fd.distinct_responses(raw)
+    if done is not None:
+        new = new.join(done.select("response_id"), "response_id", "left_anti")
+    new = new.checkpoint(eager=True)
+    report, errors = [], []
+    for feed in fd.FEED_ORDER:
+        table = fd.FEED_TABLE[feed]
+        rows = Observation(f"{feed}_rows_{run}")
+        rejects = Observation(f"{feed}_rejects_{run}")
+        elements = fd.ELEMENTS[feed](new).persist()
+        try:
+            good = (elements.where(F.col("reason").isNull())
+                    .select(*fd.FEED_COLUMNS[feed]).withColumn("load_run", F.lit(run)))
+            good.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("append") \
+                .partitionBy("load_run").parquet(os.path.join(out_dir, table))
+            bad = (elements.where(F.col("reason").isNotNull())
+                   .select(F.lit(feed).alias("feed"), "response_id", "reason", "element")
+                   .withColumn("load_run", F.lit(run)))
+            bad.observe(rejects, F.count(F.lit(1)).alias("n")).write.mode("append") \
+                .partitionBy("load_run").parquet(os.path.join(out_dir, "rejected", feed))
+            n_rows, n_rejects = rows.get["n"], rejects.get["n"]
+        except Exception as err:  # one feed's failure must not stop the next
+            log.error("loading %s failed: %s", feed, err)
+            errors.append((feed, err))
+            n_rows = n_rejects = 0
+        finally:
+            elements.unpersist()
+        report.append((feed, n_rows, n_rejects))
+    if errors:
+        raise RuntimeError(f"feeds failed to load: {[f for f, _ in errors]}") from errors[0][1]
+    # Commit: the ledger of this run's responses is written last.
+    (new.select(F.lit(run).alias("load_run"), "response_id", "feed", "status")
+     .write.mode("append").parquet(os.path.join(out_dir, "_loads")))
+    counts = new.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(F.when(~F.col("status").eqNullSafe(200), 1)).alias("failed"))
+    rep = spark.createDataFrame(report, "feed string, rows_written bigint, rows_rejected bigint")
+    return (rep.join(counts, "feed", "left")
+            .select("feed", F.coalesce("responses", F.lit(0)).alias("responses"),
+                    F.coalesce("failed", F.lit(0)).alias("failed"),
+                    "rows_written", "rows_rejected"))
+
+
+def landed_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A feed table written by ``ingest_incremental``: rows of committed
+    runs only, in the table's columns."""
+    feed = {v: k for k, v in fd.FEED_TABLE.items()}[table]
+    rows = spark.read.parquet(os.path.join(out_dir, table))
+    done = _committed_runs(spark, out_dir)
+    if done is None:
+        return rows.where(F.lit(False)).select(*fd.FEED_COLUMNS[feed])
+    runs = done.select("load_run").distinct()
+    return rows.join(runs, "load_run", "left_semi").select(*fd.FEED_COLUMNS[feed])
+
+
 def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the landed responses into feed tables under the checkpoint
     folder and report per feed what was loaded and what failed."""
