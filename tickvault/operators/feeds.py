@@ -42,12 +42,13 @@ def failed_responses(raw: DataFrame) -> DataFrame:
     return distinct_responses(failed).select("response_id", "feed", "symbol", "status", "body", "fetched_at")
 
 
-def _ok_feed(raw: DataFrame, feed: str) -> DataFrame:
+def _ok_feed(raw: DataFrame, feed: str, distinct: bool = False) -> DataFrame:
     """Status-200 responses of one feed, once each. Copies of a response are
     identical, so the feed and status filters run before the de-duplication
-    and only that feed's successful responses are shuffled."""
+    and only that feed's successful responses are shuffled. ``distinct``
+    says ``raw`` holds each response once already."""
     ok, _ = split_responses(raw.where(F.col("feed") == feed))
-    return distinct_responses(ok)
+    return ok if distinct else distinct_responses(ok)
 
 
 def _json_kind(body: Column) -> Column:
@@ -65,11 +66,11 @@ def _elements_or_marker(valid: Column, elements: Column, marker: Column) -> Colu
     return F.when(valid, elements).otherwise(F.array(marker))
 
 
-def depth_elements(raw: DataFrame) -> DataFrame:
+def depth_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Order-book levels: one row per ``[price, quantity]`` pair."""
     body = F.from_json("body", "lastUpdateId bigint, bids array<array<string>>, "
                                "asks array<array<string>>")
-    d = with_columns_once(_ok_feed(raw, "depth"),
+    d = with_columns_once(_ok_feed(raw, "depth", distinct),
                           {"_b": body, "_kind": _json_kind(F.col("body"))})
     valid = F.col("_kind") == "OBJECT"
 
@@ -98,10 +99,10 @@ def depth_elements(raw: DataFrame) -> DataFrame:
         F.to_json(F.col("level")).alias("element"))
 
 
-def trade_elements(raw: DataFrame) -> DataFrame:
+def trade_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Recent trades: one row per array element."""
     elem = "struct<id: bigint, price: string, qty: string, time: bigint>"
-    d = with_columns_once(_ok_feed(raw, "trades"),
+    d = with_columns_once(_ok_feed(raw, "trades", distinct),
                           {"_b": F.from_json("body", f"array<{elem}>"),
                            "_kind": _json_kind(F.col("body"))})
     valid = F.coalesce(F.col("_kind") == "ARRAY", F.lit(False))
@@ -124,9 +125,9 @@ def trade_elements(raw: DataFrame) -> DataFrame:
         F.to_json(F.col("e")).alias("element"))
 
 
-def kline_elements(raw: DataFrame) -> DataFrame:
+def kline_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Candlesticks: one row per positional array."""
-    d = with_columns_once(_ok_feed(raw, "klines"),
+    d = with_columns_once(_ok_feed(raw, "klines", distinct),
                           {"_b": F.from_json("body", "array<array<string>>"),
                            "_kind": _json_kind(F.col("body"))})
     valid = F.coalesce(F.col("_kind") == "ARRAY", F.lit(False))
@@ -162,12 +163,12 @@ _TICKER_NUMBERS = (("openPrice", "open_price"), ("highPrice", "high_price"),
                    ("volume", "volume"))
 
 
-def ticker_elements(raw: DataFrame) -> DataFrame:
+def ticker_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """24-hour tickers: one row per response whose body is an object."""
     fields = [n for n, _ in _TICKER_NUMBERS] + ["quoteVolume", "symbol"]
     schema = ", ".join(f"{n} string" for n in fields) + \
         ", openTime bigint, closeTime bigint, firstId bigint, lastId bigint, count bigint"
-    d = with_columns_once(_ok_feed(raw, "ticker"),
+    d = with_columns_once(_ok_feed(raw, "ticker", distinct),
                           {"_b": F.from_json("body", schema),
                            "_kind": _json_kind(F.col("body"))})
     bad = None
@@ -187,9 +188,9 @@ def ticker_elements(raw: DataFrame) -> DataFrame:
         F.col("body").alias("element"))
 
 
-def price_elements(raw: DataFrame) -> DataFrame:
+def price_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Latest prices: one row per response, stamped with the fetch time."""
-    d = with_columns_once(_ok_feed(raw, "price"),
+    d = with_columns_once(_ok_feed(raw, "price", distinct),
                           {"_b": F.from_json("body", "price string"),
                            "_kind": _json_kind(F.col("body"))})
     reason = (F.when(F.col("_kind") != "OBJECT", F.lit("invalid_body"))

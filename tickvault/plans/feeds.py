@@ -80,16 +80,19 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
     rows_rejected``.
     """
     spark = raw.sparkSession
-    responses = fd.distinct_responses(raw)
+    checkpoint_root(spark)
+    # De-duplicate once and cut the lineage; every feed then reads this.
+    responses = fd.distinct_responses(raw).checkpoint(eager=True)
     counts = {r["feed"]: r for r in responses.groupBy("feed").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(~F.col("status").eqNullSafe(200), 1)).alias("failed")).collect()}
-    write_new_table(fd.failed_responses(raw), os.path.join(out_dir, "failed_responses"))
+    failed = fd.split_responses(responses)[1].select(*_RAW)
+    write_new_table(failed, os.path.join(out_dir, "failed_responses"))
     report, errors = [], []
     for feed in fd.FEED_ORDER:
         table = fd.FEED_TABLE[feed]
         written = rejected = 0
-        elements = fd.ELEMENTS[feed](raw).persist()
+        elements = fd.ELEMENTS[feed](responses, distinct=True).persist()
         try:
             rows = Observation(f"{feed}_rows")
             rejects = Observation(f"{feed}_rejects")
@@ -149,7 +152,7 @@ def ingest_incremental(raw: DataFrame, out_dir: str, run: str | None = None) ->
         table = fd.FEED_TABLE[feed]
         rows = Observation(f"{feed}_rows_{run}")
         rejects = Observation(f"{feed}_rejects_{run}")
-        elements = fd.ELEMENTS[feed](new).persist()
+        elements = fd.ELEMENTS[feed](new, distinct=True).persist()
         try:
             good = (elements.where(F.col("reason").isNull())
                     .select(*fd.FEED_COLUMNS[feed]).withColumn("load_run", F.lit(run)))
