@@ -23,22 +23,28 @@ BAR_COLUMNS = ["symbol", "open_time", "open_price", "high_price", "low_price", "
 EXACT_OPERAND = "decimal(18,9)"
 
 
-def first_loads(trades: DataFrame) -> DataFrame:
-    """Each trade once: the copy with the smallest load ``id``.
+def _first_load_aggregates(trades: DataFrame) -> list[Column]:
+    """Every non-key column taken from the load with the smallest ``id``.
 
-    ``row_number() = 1`` is planned with a group limit on both sides of the
-    shuffle, so repeated loads are trimmed before they are exchanged.
+    One ``min_by`` per column keeps each aggregation buffer fixed-width, so
+    Spark plans a hash aggregate with a map-side partial step instead of
+    sorting the whole table on both sides of the shuffle.
     """
-    w = Window.partitionBy(*TRADE_KEY).orderBy("id")
-    return trades.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    other = [c for c in trades.columns if c not in (*TRADE_KEY, "id")]
+    return [F.min("id").alias("id"), *[F.min_by(c, "id").alias(c) for c in other]]
+
+
+def first_loads(trades: DataFrame) -> DataFrame:
+    """Each trade once: the copy with the smallest load ``id`` (load ids are
+    unique), columns in their original order."""
+    return trades.groupBy(*TRADE_KEY).agg(*_first_load_aggregates(trades)).select(*trades.columns)
 
 
 def dedupe_trades(trades: DataFrame) -> DataFrame:
     """First load of each trade plus ``copies``, the number of loads."""
-    w = Window.partitionBy(*TRADE_KEY)
-    return (trades.withColumn("_rn", F.row_number().over(w.orderBy("id")))
-            .withColumn("copies", F.count(F.lit(1)).over(w))
-            .where("_rn = 1").drop("_rn"))
+    return (trades.groupBy(*TRADE_KEY)
+            .agg(*_first_load_aggregates(trades), F.count(F.lit(1)).alias("copies"))
+            .select(*trades.columns, "copies"))
 
 
 def priced_trades(trades: DataFrame, need_qty: bool = True) -> DataFrame:
