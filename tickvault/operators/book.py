@@ -17,11 +17,17 @@ from tickvault.functions.timeutil import utc_day
 SNAPSHOT = ["symbol", "update_id"]
 
 
+LEVEL = [*SNAPSHOT, "side", "price"]
+
+
 def snapshot_levels(book: DataFrame) -> DataFrame:
-    """Each ``(symbol, update_id, side, price)`` level once."""
-    w = (Window.partitionBy(*SNAPSHOT, "side", "price")
-         .orderBy(F.col("captured_at").desc(), F.col("id").desc()))
-    return book.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    """Each ``(symbol, update_id, side, price)`` level once: the row with the
+    latest ``captured_at``, then highest ``id`` (a packed order key keeps the
+    aggregation hash-based)."""
+    key = pack_order_key(F.unix_micros("captured_at"), F.col("id"))
+    other = [c for c in book.columns if c not in LEVEL]
+    return (book.groupBy(*LEVEL).agg(*[F.max_by(c, key).alias(c) for c in other])
+            .select(*book.columns))
 
 
 def _best_first(side: Column, price: Column) -> Column:

@@ -20,12 +20,15 @@ KLINE_COLUMNS = ["symbol", "open_time", "open_price", "high_price", "low_price",
 
 
 def final_klines(klines: DataFrame, with_versions: bool = False) -> DataFrame:
-    """The latest load of every bar; ``versions`` counts its loads."""
-    w = Window.partitionBy(*BAR_KEY)
-    d = klines.withColumn("_rn", F.row_number().over(w.orderBy(F.col("id").desc())))
+    """The latest load (highest ``id``) of every bar; ``versions`` counts
+    its loads. One ``max_by`` per column keeps the aggregation hash-based."""
+    other = [c for c in klines.columns if c not in (*BAR_KEY, "id")]
+    aggs = [F.max("id").alias("id"), *[F.max_by(c, "id").alias(c) for c in other]]
+    cols = list(klines.columns)
     if with_versions:
-        d = d.withColumn("versions", F.count(F.lit(1)).over(w))
-    return d.where("_rn = 1").drop("_rn")
+        aggs.append(F.count(F.lit(1)).alias("versions"))
+        cols.append("versions")
+    return klines.groupBy(*BAR_KEY).agg(*aggs).select(*cols)
 
 
 def newest_bars(klines: DataFrame, n: int = 10) -> DataFrame:
