@@ -102,3 +102,23 @@ def test_incremental_ingest_loads_each_response_once(spark, data_root):
     feeds.landed_table(spark, out, "recent_trades").withColumn("load_run", F.lit("stopped")) \
         .write.mode("append").partitionBy("load_run").parquet(os.path.join(out, "recent_trades"))
     assert feeds.landed_table(spark, out, "recent_trades").count() == before
+
+
+def test_a_failing_feed_does_not_stop_the_others(spark, data_root, monkeypatch):
+    from tickvault.operators import feeds as fd
+
+    def broken(raw, distinct=False):
+        raise ValueError("klines parser broke")  # made up for the test
+
+    monkeypatch.setitem(fd.ELEMENTS, "klines", broken)
+    folder = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(os.path.join(folder, "raw_responses.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "load")
+    try:
+        feeds.ingest(raw, out)
+        raise AssertionError("the failing feed must be reported")
+    except RuntimeError as err:
+        assert "klines" in str(err)
+    for table in ("latest_prices", "daily_ticker", "recent_trades", "order_book"):
+        assert os.path.isdir(os.path.join(out, table))
+    assert not os.path.exists(os.path.join(out, "klines"))
