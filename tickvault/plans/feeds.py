@@ -92,8 +92,9 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
     for feed in fd.FEED_ORDER:
         table = fd.FEED_TABLE[feed]
         written = rejected = 0
-        elements = fd.ELEMENTS[feed](responses, distinct=True).persist()
+        elements = None
         try:
+            elements = fd.ELEMENTS[feed](responses, distinct=True).persist()
             rows = Observation(f"{feed}_rows")
             rejects = Observation(f"{feed}_rejects")
             good = elements.where(F.col("reason").isNull()).select(*fd.FEED_COLUMNS[feed])
@@ -108,7 +109,8 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
             log.error("loading %s failed: %s", feed, err)
             errors.append((feed, err))
         finally:
-            elements.unpersist()
+            if elements is not None:
+                elements.unpersist()
         c = counts.get(feed)
         report.append((feed, int(c["responses"]) if c else 0, int(c["failed"]) if c else 0,
                        written, rejected))
@@ -152,8 +154,9 @@ def ingest_incremental(raw: DataFrame, out_dir: str, run: str | None = None) ->
         table = fd.FEED_TABLE[feed]
         rows = Observation(f"{feed}_rows_{run}")
         rejects = Observation(f"{feed}_rejects_{run}")
-        elements = fd.ELEMENTS[feed](new, distinct=True).persist()
+        elements = None
         try:
+            elements = fd.ELEMENTS[feed](new, distinct=True).persist()
             good = (elements.where(F.col("reason").isNull())
                     .select(*fd.FEED_COLUMNS[feed]).withColumn("load_run", F.lit(run)))
             good.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("append") \
@@ -169,7 +172,8 @@ def ingest_incremental(raw: DataFrame, out_dir: str, run: str | None = None) ->
             errors.append((feed, err))
             n_rows = n_rejects = 0
         finally:
-            elements.unpersist()
+            if elements is not None:
+                elements.unpersist()
         report.append((feed, n_rows, n_rejects))
     if errors:
         raise RuntimeError(f"feeds failed to load: {[f for f, _ in errors]}") from errors[0][1]
