@@ -30,6 +30,8 @@ BLOCK = 4096
 PIVOTS = 1024
 #: Nodes with so few members are compared member by member.
 LEAF = 16
+#: Radius of a tree's widest net; wider levels are the blocks themselves.
+TOP = 0.25
 _ROUNDING = 1e-7
 
 
@@ -48,7 +50,7 @@ class CoverTree:
         x = unit(vectors)
         self.order = np.empty(len(x), np.int64)
         nodes: list[list[float]] = [[0, len(x), 0.0, 0, 0]]
-        waiting = [(0, np.arange(len(x)), 1.0)]
+        waiting = [(0, np.arange(len(x)), TOP)]
         while waiting:
             node, rows, radius = waiting.pop()
             lo = int(nodes[node][0])
@@ -121,6 +123,7 @@ def traverse(a: CoverTree, b: CoverTree, xa: np.ndarray, xb: np.ndarray, cosine:
     many each member of ``a`` and of ``b`` has, and their groups, where member i
     of ``b`` is number ``i + shift``."""
     reach = math.sqrt(2 - 2 * cosine)
+    rough_a, rough_b = xa.astype(np.float32), xb.astype(np.float32)
     links = np.zeros(len(xa), np.int64), np.zeros(len(xb), np.int64)
     groups = _Groups(max(len(xa), shift + len(xb)))
     waiting = [(0, 0)]
@@ -137,12 +140,13 @@ def traverse(a: CoverTree, b: CoverTree, xa: np.ndarray, xb: np.ndarray, cosine:
         ours, theirs = a.children(p), b.children(q)
         for start in range(0, len(ours), 512):
             own = ours[start:start + 512]
-            dots = xa[a.lo[own]] @ xb[b.lo[theirs]].T
-            # Only pairs within the widest radii need their own bound.
-            widest = reach + a.radius[own].max() + b.radius[theirs].max() + _ROUNDING
-            i, j = np.nonzero(dots >= 1 - widest * widest / 2)
-            apart = np.sqrt(np.maximum(2 - 2 * dots[i, j], 0))
+            # Single precision finds the pairs within the widest radii, with
+            # room for its rounding; only they need their own bound.
+            widest = reach + a.radius[own].max() + b.radius[theirs].max()
+            i, j = np.nonzero(rough_a[a.lo[own]] @ rough_b[b.lo[theirs]].T >= 1 - widest * widest / 2 - 1e-4)
             i, j = own[i], theirs[j]
+            dots = np.einsum("ij,ij->i", xa[a.lo[i]], xb[b.lo[j]])
+            apart = np.sqrt(np.maximum(2 - 2 * dots, 0))
             radii = a.radius[i] + b.radius[j]
             near = apart <= reach + radii + _ROUNDING
             whole = near & (apart + radii <= reach - _ROUNDING)
