@@ -133,8 +133,7 @@ def short_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets reach the overlap. Sets with equal
-    digests need no look at their shingles."""
+    """Those of ``pairs`` (a, b) whose sets reach the overlap."""
     def probe(batches):
         for batch in batches:
             keep = []
@@ -159,24 +158,30 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     Null and empty texts have no shingles and stay alone. Rows that repeat a
     doc_id count as one document that links by any of its texts. A null doc_id
     has a null component."""
-    sets = written(shingle_sets(docs, words))
+    # Shingles take more room than the texts, so they are made anew where they
+    # are needed; only their number and digest are kept for every document.
+    docs = docs.select("doc_id", "text")
+    sets = shingle_sets(docs, words)
+    sizes = written(sets.select("doc_id", "n_shingles", "digest"))
     of_list = F.expr("count(*) over (partition by shingle)")
     first = F.expr("min(doc_id) over (partition by shingle)")
     lists = written(short_lists(sets, percent).select("*", of_list.alias("entries"), first.alias("first"))
                     .where("entries > 1").drop("entries"))
 
     # Copies with equal sets link to the first of them.
-    digests = sets.where("n_shingles > 0 and doc_id is not null").select("doc_id", "digest")
+    digests = sizes.where("n_shingles > 0 and doc_id is not null").select("doc_id", "digest")
     same = digests.groupBy("digest").agg(F.min("doc_id").alias("one"), F.count("*").alias("n")).where("n > 1")
     copies = written(digests.join(same, "digest").select(F.col("doc_id").alias("a"), F.col("one").alias("b")))
     others = copies.where("a != b").select(F.col("a").alias("doc_id")).distinct()
-    lists = lists.join(others, "doc_id", "left_anti")
+    lists = written(lists.join(others, "doc_id", "left_anti"))
+    in_lists = lists.select("doc_id").distinct()
+    compared = written(shingle_sets(docs.join(in_lists, "doc_id", "left_semi"), words))
 
     # Every other document is compared with the head of most of its lists.
     heads = (lists.where("doc_id != first").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
              .groupBy("doc_id").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("b"))
              .select(F.col("doc_id").alias("a"), "b"))
-    edges = written(copies.where("a != b").union(linked(heads, sets, percent)))
+    edges = written(copies.where("a != b").union(linked(heads, compared, percent)))
     known = connected_components(edges)
 
     # What the lists still leave apart is compared pair by pair.
@@ -189,8 +194,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             .where("component_a < component_b")
             .where(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    known = connected_components(edges.union(linked(rest, sets, percent)))
-    return (sets.select("doc_id", "n_shingles").join(known, F.col("doc_id") == F.col("node"), "left")
+    known = connected_components(edges.union(linked(rest, compared, percent)))
+    return (sizes.select("doc_id", "n_shingles").join(known, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
