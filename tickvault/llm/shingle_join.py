@@ -190,10 +190,14 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     apart = lists.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     lists = written(lists.join(apart.select("shingle"), "shingle", "left_semi"))
     x, y = (lists.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in lists.columns[1:])) for side in "ab")
+    # Two sets share at most what their short lists show and one's long lists.
+    most = f"n + ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
     rest = (x.join(y, "shingle")
             .where("component_a < component_b")
             .where(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
-            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
+            .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "n_shingles_a", "n_shingles_b")
+            .agg(F.count("*").alias("n"))
+            .where(f"{100 + percent} * ({most}) >= {percent} * (n_shingles_a + n_shingles_b)").select("a", "b"))
     known = connected_components(edges.union(linked(rest, compared, percent)))
     return (sizes.select("doc_id", "n_shingles").join(known, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
