@@ -53,9 +53,10 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def word_counts(urls: DataFrame, vocabulary: int = VOCABULARY) -> dict[str, int]:
-    """How often words stand apart in ``urls`` (host, path): at most
-    ``vocabulary`` words, the most frequent first."""
-    text = F.lower(F.concat_ws(" ", "host", "path"))
+    """How often words stand apart in ``urls`` (host, path), in paths and in
+    hyphenated names: at most ``vocabulary`` words, the most frequent first."""
+    apart = F.regexp_extract_all("host", F.lit(r"[a-z0-9]+(?:-[a-z0-9]+)+"), F.lit(0))
+    text = F.lower(F.concat_ws(" ", "path", apart))
     rows = (urls.groupBy("host", "path").agg(F.count("*").alias("n"))
             .select("n", F.explode(F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0))).alias("word"))
             .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(vocabulary).collect())
@@ -73,28 +74,25 @@ def word_costs(counts: dict[str, int]) -> dict[str, float]:
 
 
 class Segmenter:
-    """Splits runs of letters into words by a unigram model. Each letter that no
-    known word covers costs more than any known word."""
+    """Splits runs of letters into words by a unigram model. A run that known
+    words do not cover whole stays in one piece, so that no unwanted word is read
+    into the middle of another."""
 
     def __init__(self, costs: dict[str, float]):
         self.cost = costs
         self.longest = max(map(len, costs), default=1)
-        self.unknown = max(costs.values(), default=0) + 1
         self.split = lru_cache(100_000)(self._split)
 
     def _split(self, run: str) -> tuple[str, ...]:
         best = [0.0] + [math.inf] * len(run)
         start = [0] * (len(run) + 1)
-        gap = [True] + [False] * len(run)  # whether the last piece is unknown
         for end in range(1, len(run) + 1):
             for begin in range(max(0, end - self.longest), end):
-                known = self.cost.get(run[begin:end])
-                if known is not None and best[begin] + known < best[end]:
-                    best[end], start[end], gap[end] = best[begin] + known, begin, False
-            joins = gap[end - 1] and end > 1
-            letter = best[end - 1] + self.unknown
-            if letter < best[end]:
-                best[end], start[end], gap[end] = letter, start[end - 1] if joins else end - 1, True
+                cost = best[begin] + self.cost.get(run[begin:end], math.inf)
+                if cost < best[end]:
+                    best[end], start[end] = cost, begin
+        if math.isinf(best[-1]):
+            return (run,)
         words, end = [], len(run)
         while end:
             words.append(run[start[end]:end])
