@@ -238,15 +238,16 @@ def _pearson(n: Column, sx, sy, sxx, syy, sxy) -> Column:
 def return_correlation(klines: DataFrame, min_pairs: int = 3) -> DataFrame:
     """Pearson correlation of 30-minute returns for every pair of symbols.
 
-    Returns are centred by each symbol's mean, repartitioned by time, and
-    each task reduces its times to per-pair sums with matrix products; the
+    Returns are centred by each symbol's mean and gathered per time (one value
+    per symbol), and each task reduces its times to per-pair sums with matrix products; the
     sums are then added per pair. Pairs of rows are never materialised.
     """
     r = kl.returns_only(klines)
     means = r.groupBy("symbol").agg(F.avg("log_return").alias("_mean"))
     x = (r.join(means, "symbol")
          .select("open_time", "symbol", (F.col("log_return") - F.col("_mean")).alias("x"))
-         .repartition("open_time"))
+         .groupBy("open_time").agg(F.collect_list(F.struct("symbol", "x")).alias("r"))
+         .select("open_time", F.col("r.symbol").alias("symbols"), F.col("r.x").alias("xs")))
     schema = ("symbol_a string, symbol_b string, n bigint, sx double, sy double, "
               "sxx double, syy double, sxy double")
     sums = x.mapInPandas(pandas_steps.pair_sums, schema).groupBy("symbol_a", "symbol_b").agg(

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tickvault import schemas
 from tickvault.functions.once import with_columns_once
-from tickvault.functions.ordering import pack_order_key
 from tickvault.functions.jsonfit import (
     is_object,
     json_long,
@@ -43,9 +42,9 @@ def message_text(value: Column) -> Column:
 
 
 def event_order_key(ts_ms: Column, offset: Column) -> Column:
-    """``decimal(38,0)`` ordering events by ``(ts_ms, offset)``; a null
-    ``ts_ms`` sorts first. Keeps ``max_by`` on a hash aggregate."""
-    return pack_order_key(ts_ms, offset)
+    """Orders events by ``(ts_ms, offset)``, whatever their size; a null
+    ``ts_ms`` sorts first."""
+    return F.struct(ts_ms.alias("ts_ms"), offset.alias("offset"))
 
 
 def topic_messages(messages: DataFrame, table: str,
@@ -58,7 +57,7 @@ def decode_envelopes(messages: DataFrame, spec: schemas.TableSpec,
                      keep_metadata_text: bool = False) -> DataFrame:
     """Add ``env``: the value parsed against the table's envelope type."""
     env = F.from_json(message_text(F.col("value")),
-                      spec.envelope_type(keep_metadata_text))
+                      spec.envelope_type(keep_metadata_text), {"allowNonNumericNumbers": "false"})
     return with_columns_once(messages, {"env": env})
 
 
@@ -255,7 +254,7 @@ def change_events(messages: DataFrame, spec: schemas.TableSpec,
 def latest_events(events: DataFrame) -> DataFrame:
     """The winning event per key: latest ``ts_ms``, ties by higher offset.
 
-    A hash aggregate with a map-side partial step, so a key that is updated
+    The aggregate has a map-side partial step, so a key that is updated
     very often is combined before the shuffle instead of landing whole on
     one task. Redelivered copies are identical and tie harmlessly.
     """

@@ -68,15 +68,14 @@ def _elements_or_marker(valid: Column, elements: Column, marker: Column) -> Colu
 
 def depth_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Order-book levels: one row per ``[price, quantity]`` pair."""
-    body = F.from_json("body", "lastUpdateId bigint, bids array<array<string>>, "
-                               "asks array<array<string>>")
+    body = F.from_json("body", "lastUpdateId bigint, bids array<string>, asks array<string>")
     d = with_columns_once(_ok_feed(raw, "depth", distinct),
                           {"_b": body, "_kind": _json_kind(F.col("body"))})
     valid = F.col("_kind") == "OBJECT"
 
     def side(name: str, levels: Column) -> Column:
         return F.transform(F.coalesce(levels, F.array()), lambda lv: F.struct(
-            F.lit(name).alias("side"), lv.alias("level"), F.lit(False).alias("bad_body")))
+            F.lit(name).alias("side"), F.from_json(lv, "array<string>").alias("level"), F.lit(False).alias("bad_body")))
 
     marker = F.struct(F.lit(None).cast("string").alias("side"),
                       F.lit(None).cast("array<string>").alias("level"),
@@ -88,7 +87,7 @@ def depth_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
                                                elements, marker)))
     price, qty = F.get(F.col("level"), 0), F.get(F.col("level"), 1)
     reason = (F.when(F.col("bad_body"), F.lit("invalid_body"))
-              .when(F.size("level") < 2, F.lit("short_level"))
+              .when(F.coalesce(F.size("level"), F.lit(0)) < 2, F.lit("short_level"))
               .when(~F.coalesce(is_numeric_text(price) & is_numeric_text(qty), F.lit(False)),
                     F.lit("not_numeric")))
     return lv.select(
@@ -103,10 +102,10 @@ def trade_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Recent trades: one row per array element."""
     elem = "struct<id: bigint, price: string, qty: string, time: bigint>"
     d = with_columns_once(_ok_feed(raw, "trades", distinct),
-                          {"_b": F.from_json("body", f"array<{elem}>"),
+                          {"_b": F.from_json("body", "array<string>"),
                            "_kind": _json_kind(F.col("body"))})
     valid = F.coalesce(F.col("_kind") == "ARRAY", F.lit(False))
-    wrap = F.transform(F.col("_b"), lambda x: F.struct(x.alias("e"),
+    wrap = F.transform(F.col("_b"), lambda x: F.struct(F.from_json(x, elem).alias("e"),
                                                        F.lit(False).alias("bad_body")))
     marker = F.struct(F.lit(None).cast(elem).alias("e"), F.lit(True).alias("bad_body"))
     e = d.select("response_id", "symbol",
@@ -128,10 +127,10 @@ def trade_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
 def kline_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Candlesticks: one row per positional array."""
     d = with_columns_once(_ok_feed(raw, "klines", distinct),
-                          {"_b": F.from_json("body", "array<array<string>>"),
+                          {"_b": F.from_json("body", "array<string>"),
                            "_kind": _json_kind(F.col("body"))})
     valid = F.coalesce(F.col("_kind") == "ARRAY", F.lit(False))
-    wrap = F.transform(F.col("_b"), lambda x: F.struct(x.alias("e"),
+    wrap = F.transform(F.col("_b"), lambda x: F.struct(F.from_json(x, "array<string>").alias("e"),
                                                        F.lit(False).alias("bad_body")))
     marker = F.struct(F.lit(None).cast("array<string>").alias("e"),
                       F.lit(True).alias("bad_body"))

@@ -41,12 +41,10 @@ def newest_bars(klines: DataFrame, n: int = 10) -> DataFrame:
 def bar_returns(klines: DataFrame) -> DataFrame:
     """Log return of each final bar against the bar opening 30 minutes earlier."""
     bars = final_klines(klines).select("symbol", "open_time", "close_price")
-    w = Window.partitionBy("symbol").orderBy("open_time")
-    prev_time = F.lag("open_time").over(w)
-    prev_close = F.lag("close_price").over(w)
-    d = bars.withColumn("_pt", prev_time).withColumn("_pc", prev_close)
-    adjacent = (F.unix_micros("open_time") - F.unix_micros("_pt")) == HALF_HOUR_US
-    ok = adjacent & (F.col("close_price") > 0) & (F.col("_pc") > 0)
+    earlier = (Window.partitionBy("symbol").orderBy(F.unix_micros("open_time"))
+               .rangeBetween(-HALF_HOUR_US, -HALF_HOUR_US))
+    d = bars.withColumn("_pc", F.max("close_price").over(earlier))
+    ok = (F.col("close_price") > 0) & (F.col("_pc") > 0)
     return d.select("symbol", "open_time", "close_price",
                     F.when(ok, F.log(F.col("close_price") / F.col("_pc"))).alias("log_return"))
 

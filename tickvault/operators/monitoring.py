@@ -115,11 +115,10 @@ def serving_row_counts(messages: DataFrame,
     env = F.from_json(message_text(F.col("value")),
                       "after struct<id: bigint>, op string")
     d = (with_columns_once(messages.where(F.col("topic").startswith(prefix + "."))
-                           .select("topic", "value"), {"e": env})
-         .where((F.col("e.op") == "c") & F.col("e.after").isNotNull()
-                & F.col("e.after.id").isNotNull()))
+                           .select("topic", "value"), {"e": env}))
+    inserted = (F.col("e.op") == "c") & F.col("e.after.id").isNotNull()
     return (d.groupBy("topic")
-            .agg(F.count(F.lit(1)).alias("inserts"),
-                 F.countDistinct("e.after.id").alias("rows"))
-            .select(F.substring(F.col("topic"), len(prefix) + 2, 10_000).alias("table_name"),
+            .agg(F.count(F.when(inserted, 1)).alias("inserts"),
+                 F.countDistinct(F.when(inserted, F.col("e.after.id"))).alias("rows"))
+            .select(F.substring(F.col("topic"), F.lit(len(prefix) + 2), F.length("topic")).alias("table_name"),
                     "inserts", "rows"))

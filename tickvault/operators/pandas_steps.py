@@ -36,16 +36,19 @@ def ema_of_group(alpha: float):
 
 
 def pair_sums(pdf_iter):
-    """Per partition of times: pairwise sufficient statistics of returns.
+    """Per batch of times: pairwise sufficient statistics of returns.
 
-    Rows are ``(open_time, symbol, x)`` with ``x`` a centred return. The
-    partition's returns are pivoted to a times-by-symbols matrix and the
-    Gram products give, for every symbol pair, the count and sums over the
-    times where both have a return.
+    Each row is one ``open_time`` with the parallel lists ``symbols`` and
+    ``xs`` of its centred returns, so batches never part the returns of one
+    time. They are pivoted to a times-by-symbols matrix and the Gram products
+    give, for every symbol pair, the count and sums over the times where both
+    have a return.
     """
     for pdf in pdf_iter:
         if pdf.empty:
             continue
+        pdf = pdf.explode(["symbols", "xs"]).rename(columns={"symbols": "symbol", "xs": "x"})
+        pdf["x"] = pdf["x"].astype("float64")
         m = pdf.pivot_table(index="open_time", columns="symbol", values="x", aggfunc="first")
         names = np.array(m.columns)
         x = m.to_numpy(dtype="float64")

@@ -16,12 +16,12 @@ MESSAGE_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp")
 def kafka_options(bootstrap_servers: str, topics: list[str] | tuple[str, ...],
                   starting_offsets: str = "earliest", username: str | None = None,
                   password: str | None = None, max_offsets_per_trigger: int | None = None,
-                  fail_on_data_loss: bool = False) -> dict[str, str]:
+                  fail_on_data_loss: bool = True) -> dict[str, str]:
     """Options for ``readStream.format("kafka")``: subscribe to ``topics``
     from ``starting_offsets``; with a username, SASL/PLAIN over TLS.
     ``max_offsets_per_trigger`` bounds each micro-batch (backpressure);
-    compacted topics leave offset holes, so data loss does not fail the
-    stream by default."""
+    a stream stops when the broker has expired messages it has not read, unless
+    ``fail_on_data_loss`` is off."""
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
