@@ -60,6 +60,14 @@ def test_similar_documents_equal_brute_force(docs, texts):
     assert got == {i: (len(s), head[i]) for i, s in enumerate(sets)}
 
 
+def test_a_document_with_two_texts_links_by_both(spark):
+    # Words made up for the test: 7 holds a copy of 1's text and a near copy of 9's.
+    one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "xy")
+    rows = [(1, one), (7, one), (7, other), (9, other + " end"), (11, None), (None, one)]
+    got = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == {(1, 1), (7, 1), (9, 1), (11, 11), (None, None)}
+
+
 def test_pieces_round_trip_and_fit(docs, texts):
     from tokenizers import Tokenizer
 

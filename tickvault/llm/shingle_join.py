@@ -33,6 +33,8 @@ PERCENT = 80
 #: Slots of the table of shingle counts (32-bit each, so 4 MB per task).
 SLOTS = 1 << 20
 _PARTS = 32
+#: Longer lists count as this long.
+_MOST = 32767
 #: Shingles are 48-bit hashes: two sets of 1,000 collide once in 10^8 pairs.
 _MASK = np.uint64((1 << 48) - 1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -55,52 +57,43 @@ def shingle_hashes(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique(out & _MASK).astype(np.int64)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *arrays]))
+def measured(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """One pass over the texts that gives two kinds of rows: doc_id, n_shingles
+    and digest per document (equal sets have equal digests), and part and counts,
+    a piece of one task's table of how many shingles fall into each slot."""
+    names = ["doc_id", "n_shingles", "digest", "part", "counts"]
 
-
-def _rows(column: pa.Array) -> list[np.ndarray]:
-    """The rows of a list column as numpy views."""
-    ends = column.offsets.to_numpy()
-    return np.split(column.values.to_numpy(zero_copy_only=False)[ends[0]:ends[-1]], ends[1:-1] - ends[0])
-
-
-def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """(doc_id, n_shingles, digest, shingles) per row of ``docs``; equal sets
-    have equal digests."""
-    def build(batches):
+    def measure(batches):
+        total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                sets = [shingle_hashes(t, words) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) for s in sets], pa.int64()),
-                    _lists(sets)], ["doc_id", "n_shingles", "digest", "shingles"])
+            size, digest = [], []
+            for text in batch.column(1).to_pylist():
+                shingles = shingle_hashes(text, words)
+                np.add.at(total, shingles & (SLOTS - 1), 1)
+                size.append(len(shingles))
+                digest.append(xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63))
+            n = len(size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(digest, pa.int64()),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
+        if total.any():
+            counts = np.split(np.minimum(total, _MOST).astype(np.int16), _PARTS)
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.nulls(_PARTS, pa.int64()) for _ in range(3)), pa.array(range(_PARTS), pa.int32()),
+                 pa.array([c.tobytes() for c in counts])], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        build, "doc_id long, n_shingles long, digest long, shingles array<long>")
+        measure, "doc_id long, n_shingles long, digest long, part int, counts binary")
 
 
-def _slot_counts(sets: DataFrame) -> np.ndarray:
+def _slot_counts(measures: DataFrame) -> np.ndarray:
     """How many shingles of all sets fall into each of SLOTS slots."""
-    def count(batches):
-        total = np.zeros(SLOTS, np.int32)
-        for batch in batches:
-            values = batch.column(0).flatten().to_numpy(zero_copy_only=False)
-            total += np.bincount(values & (SLOTS - 1), minlength=SLOTS).astype(np.int32)
-        if total.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(_PARTS), pa.int32()), pa.array([p.tobytes() for p in np.split(total, _PARTS)])],
-                ["part", "counts"])
-
     def add(key, table):
-        total = sum(np.frombuffer(c.as_buffer(), np.int32).astype(np.int64) for c in table.column("counts"))
+        total = sum(np.frombuffer(c.as_buffer(), np.int16).astype(np.int64) for c in table.column("counts"))
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()),
-                         "counts": [np.minimum(total, 32767).astype(np.int16).tobytes()]})
+                         "counts": [np.minimum(total, _MOST).astype(np.int16).tobytes()]})
 
-    parts = (sets.select("shingles").mapInArrow(count, "part int, counts binary")
+    parts = (measures.where("part is not null").select("part", "counts")
              .groupBy("part").applyInArrow(add, "part int, counts binary").collect())
     found = np.zeros((_PARTS, SLOTS // _PARTS), np.int64)
     for p in parts:
@@ -108,46 +101,57 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
     return found.reshape(-1)
 
 
-def short_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(shingle, doc_id, n_shingles): for each set, its entries in the inverted
-    lists that remain after setting the T - 1 longest aside."""
-    counts = sets.sparkSession.sparkContext.broadcast(_slot_counts(sets))
+def short_lists(docs: DataFrame, slot_counts: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """(shingle, doc_id, n_shingles): for each document, its entries in the
+    inverted lists that remain after setting the T - 1 longest aside."""
+    counts = docs.sparkSession.sparkContext.broadcast(slot_counts)
 
     def entries(batches):
         for batch in batches:
-            found = []
-            for shingles in _rows(batch.column(2)):
-                keep = len(shingles) + 1 - -(-percent * len(shingles) // 100) if len(shingles) else 0
-                order = counts.value[shingles & (SLOTS - 1)] << 48 | shingles
-                found.append(shingles[np.argpartition(order, keep - 1)[:keep]] if keep else shingles)
-            n = [len(f) for f in found]
-            for start in range(0, len(n), 256):
-                of = slice(start, start + 256)
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                found, sizes = [], []
+                for text in part.column(1).to_pylist():
+                    shingles = shingle_hashes(text, words)
+                    keep = len(shingles) + 1 - -(-percent * len(shingles) // 100) if len(shingles) else 0
+                    order = counts.value[shingles & (SLOTS - 1)] << 48 | shingles
+                    found.append(shingles[np.argpartition(order, keep - 1)[:keep]] if keep else shingles)
+                    sizes.append(len(shingles))
+                n = [len(f) for f in found]
+                ids = part.column(0).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found[of])),
-                     *(pa.array(np.repeat(batch.column(i).to_numpy(zero_copy_only=False)[of], n[of])) for i in (0, 1))],
+                    [pa.array(np.concatenate(found)), pa.array(np.repeat(ids, n)), pa.array(np.repeat(sizes, n))],
                     ["shingle", "doc_id", "n_shingles"])
 
-    return sets.where("doc_id is not null").select("doc_id", "n_shingles", "shingles").mapInArrow(
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
         entries, "shingle long, doc_id long, n_shingles long")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets reach the overlap."""
+def linked(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets reach the overlap. Texts travel, not
+    sets, as they take less room."""
     def probe(batches):
+        last, many = None, None
         for batch in batches:
             keep = []
-            for x, y in zip(_rows(batch.column(2)), _rows(batch.column(3))):
-                few, many = (x, y) if len(x) <= len(y) else (y, x)
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = x.as_py(), y.as_py()
+                if many is None or y != last:  # pairs of one b follow each other
+                    last, many = y, shingle_hashes(y, words)
+                few = shingle_hashes(x, words)
                 at = np.searchsorted(many, few)
-                common = int((many[np.minimum(at, len(many) - 1)] == few).sum()) if len(few) else 0
-                keep.append(100 * common >= percent * (len(x) + len(y) - common) and common > 0)
+                common = int((many[np.minimum(at, len(many) - 1)] == few).sum()) if len(many) else 0
+                keep.append(100 * common >= percent * (len(few) + len(many) - common) and common > 0)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = written(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.join(ends, "doc_id", "left_semi")
+
     def side(name):
-        return sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+        return texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
 
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set")
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_text", "b_text")
             .mapInArrow(probe, "a long, b long"))
 
 
@@ -160,28 +164,39 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     has a null component."""
     # Shingles take more room than the texts, so they are made anew where they
     # are needed; only their number and digest are kept for every document.
-    docs = docs.select("doc_id", "text")
-    sets = shingle_sets(docs, words)
-    sizes = written(sets.select("doc_id", "n_shingles", "digest"))
-    of_list = F.expr("count(*) over (partition by shingle)")
-    first = F.expr("min(doc_id) over (partition by shingle)")
-    lists = written(short_lists(sets, percent).select("*", of_list.alias("entries"), first.alias("first"))
-                    .where("entries > 1").drop("entries"))
-
-    # Copies with equal sets link to the first of them.
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    measures = written(measured(docs, words))
+    slot_counts = _slot_counts(measures)
+    sizes = measures.where("part is null").select("doc_id", "n_shingles", "digest")
+
+    # Copies with equal sets link to the first of them, and go no further.
     digests = sizes.where("n_shingles > 0 and doc_id is not null").select("doc_id", "digest")
-    same = digests.groupBy("digest").agg(F.min("doc_id").alias("one"), F.count("*").alias("n")).where("n > 1")
-    copies = written(digests.join(same, "digest").select(F.col("doc_id").alias("a"), F.col("one").alias("b")))
-    others = copies.where("a != b").select(F.col("a").alias("doc_id")).distinct()
-    lists = written(lists.join(others, "doc_id", "left_anti"))
-    in_lists = lists.select("doc_id").distinct()
-    compared = written(shingle_sets(docs.join(in_lists, "doc_id", "left_semi"), words))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("one"))
+    digests = written(digests.join(firsts, "digest").select("doc_id", "one"))
+    copies = digests.where("doc_id != one").select(F.col("doc_id").alias("a"), F.col("one").alias("b"))
+    settled = written(digests.groupBy("doc_id").agg(F.every(F.expr("doc_id != one")).alias("copy"))
+                      .where("copy").select("doc_id"))
+
+    first = F.expr("min(struct(doc_id, n_shingles)) over (partition by shingle)")
+    last = F.expr("max(doc_id) over (partition by shingle)")
+    lists = written(short_lists(docs.join(settled, "doc_id", "left_anti"), slot_counts, words, percent)
+                    .select("*", first.alias("first"), last.alias("last"))
+                    .where("first.doc_id < last")
+                    .select("shingle", "doc_id", "n_shingles", F.col("first.doc_id").alias("first"),
+                            F.col("first.n_shingles").alias("n_first")))
+
+    def may_reach(n, size_a, size_b):
+        """Two sets share at most the ``n`` entries of their short lists and all
+        long lists of one."""
+        most = f"({n} + ceil({percent} * greatest({size_a}, {size_b}) / 100) - 1)"
+        return f"{100 + percent} * {most} >= {percent} * ({size_a} + {size_b})"
 
     # Every other document is compared with the head of most of its lists.
-    heads = (lists.where("doc_id != first").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
+    heads = (lists.where("doc_id != first").groupBy("doc_id", "n_shingles", "first", "n_first")
+             .agg(F.count("*").alias("n")).where(may_reach("n", "n_shingles", "n_first"))
              .groupBy("doc_id").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("b"))
              .select(F.col("doc_id").alias("a"), "b"))
-    edges = written(copies.where("a != b").union(linked(heads, compared, percent)))
+    edges = written(copies.union(linked(heads, docs, words, percent)))
     known = connected_components(edges)
 
     # What the lists still leave apart is compared pair by pair.
@@ -190,15 +205,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     apart = lists.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     lists = written(lists.join(apart.select("shingle"), "shingle", "left_semi"))
     x, y = (lists.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in lists.columns[1:])) for side in "ab")
-    # Two sets share at most what their short lists show and one's long lists.
-    most = f"n + ceil({percent} * greatest(n_shingles_a, n_shingles_b) / 100) - 1"
     rest = (x.join(y, "shingle")
             .where("component_a < component_b")
             .where(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
             .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "n_shingles_a", "n_shingles_b")
             .agg(F.count("*").alias("n"))
-            .where(f"{100 + percent} * ({most}) >= {percent} * (n_shingles_a + n_shingles_b)").select("a", "b"))
-    known = connected_components(edges.union(linked(rest, compared, percent)))
+            .where(may_reach("n", "n_shingles_a", "n_shingles_b")).select("a", "b").distinct())
+    known = connected_components(edges.union(linked(rest, docs, words, percent)))
     return (sizes.select("doc_id", "n_shingles").join(known, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
