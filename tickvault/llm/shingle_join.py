@@ -145,7 +145,8 @@ def linked(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: int =
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = written(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written, its size is known, and a small one spares the texts a shuffle.
+    ends = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.join(ends, "doc_id", "left_semi")
 
     def side(name):
