@@ -102,29 +102,31 @@ def _slot_counts(measures: DataFrame) -> np.ndarray:
 
 
 def short_lists(docs: DataFrame, slot_counts: np.ndarray, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """(shingle, doc_id, n_shingles): for each document, its entries in the
-    inverted lists that remain after setting the T - 1 longest aside."""
+    """(shingle, doc_id, n_shingles, place): for each document, its entries in the
+    inverted lists that remain after setting the T - 1 longest aside. ``place``
+    counts them from the shortest list, from 0."""
     counts = docs.sparkSession.sparkContext.broadcast(slot_counts)
 
     def entries(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found, sizes = [], []
+                found, sizes, places = [], [], []
                 for text in part.column(1).to_pylist():
                     shingles = shingle_hashes(text, words)
                     keep = len(shingles) + 1 - -(-percent * len(shingles) // 100) if len(shingles) else 0
                     order = counts.value[shingles & (SLOTS - 1)] << 48 | shingles
-                    found.append(shingles[np.argpartition(order, keep - 1)[:keep]] if keep else shingles)
+                    found.append(shingles[np.argsort(order)[:keep]])
                     sizes.append(len(shingles))
+                    places.append(np.arange(keep))
                 n = [len(f) for f in found]
                 ids = part.column(0).to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found)), pa.array(np.repeat(ids, n)), pa.array(np.repeat(sizes, n))],
-                    ["shingle", "doc_id", "n_shingles"])
+                    [pa.array(np.concatenate(found)), pa.array(np.repeat(ids, n)), pa.array(np.repeat(sizes, n)),
+                     pa.array(np.concatenate(places))], ["shingle", "doc_id", "n_shingles", "place"])
 
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        entries, "shingle long, doc_id long, n_shingles long")
+        entries, "shingle long, doc_id long, n_shingles long, place long")
 
 
 def linked(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -178,40 +180,45 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     settled = written(digests.groupBy("doc_id").agg(F.every(F.expr("doc_id != one")).alias("copy"))
                       .where("copy").select("doc_id"))
 
-    first = F.expr("min(struct(doc_id, n_shingles)) over (partition by shingle)")
-    last = F.expr("max(doc_id) over (partition by shingle)")
+    # Of a family of near copies, the one with the fewest words of its own meets
+    # the shared lists first. It is nearest to all others, so it heads the lists.
+    first = F.expr("min(struct(place, doc_id, n_shingles)) over (partition by shingle)")
+    many = F.expr("min(doc_id) over (partition by shingle) < max(doc_id) over (partition by shingle)")
     lists = written(short_lists(docs.join(settled, "doc_id", "left_anti"), slot_counts, words, percent)
-                    .select("*", first.alias("first"), last.alias("last"))
-                    .where("first.doc_id < last")
-                    .select("shingle", "doc_id", "n_shingles", F.col("first.doc_id").alias("first"),
+                    .select("*", first.alias("first"), many.alias("many")).where("many")
+                    .select("shingle", "doc_id", "n_shingles", "place", F.col("first.doc_id").alias("first"),
                             F.col("first.n_shingles").alias("n_first")))
 
-    def may_reach(n, size_a, size_b):
-        """Two sets share at most the ``n`` entries of their short lists and all
-        long lists of one."""
-        most = f"({n} + ceil({percent} * greatest({size_a}, {size_b}) / 100) - 1)"
-        return f"{100 + percent} * {most} >= {percent} * ({size_a} + {size_b})"
+    def reaches(most, size_a, size_b):
+        """Whether sets that share at most ``most`` shingles can link."""
+        return f"{100 + percent} * ({most}) >= {percent} * ({size_a} + {size_b})"
 
-    # Every other document is compared with the head of most of its lists.
+    # Every other document is compared with the head of most of its lists. They
+    # share at most the n entries of their short lists and all long lists of one.
     heads = (lists.where("doc_id != first").groupBy("doc_id", "n_shingles", "first", "n_first")
-             .agg(F.count("*").alias("n")).where(may_reach("n", "n_shingles", "n_first"))
+             .agg(F.count("*").alias("n"))
+             .where(reaches(f"n + ceil({percent} * greatest(n_shingles, n_first) / 100) - 1", "n_shingles", "n_first"))
              .groupBy("doc_id").agg(F.max_by("first", F.struct("n", -F.col("first"))).alias("b"))
              .select(F.col("doc_id").alias("a"), "b"))
     edges = written(copies.union(linked(heads, docs, words, percent)))
     known = connected_components(edges)
 
-    # What the lists still leave apart is compared pair by pair.
+    # What the lists still leave apart is compared pair by pair. All sets are in
+    # one order, so after the first shingle that two sets share, they share at most
+    # what follows it in the shorter rest. The smaller set of a linked pair has
+    # that shingle so early that few of its entries need to be looked up.
     lists = (lists.join(known, lists.doc_id == known.node, "left")
-             .select("shingle", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+             .select("shingle", "doc_id", "n_shingles", "place", F.coalesce("component", "doc_id").alias("component")))
     apart = lists.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     lists = written(lists.join(apart.select("shingle"), "shingle", "left_semi"))
-    x, y = (lists.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in lists.columns[1:])) for side in "ab")
+    early = lists.where(reaches("n_shingles - place", "n_shingles", "n_shingles"))
+    x, y = (df.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in df.columns[1:]))
+            for df, side in ((early, "a"), (lists, "b")))
     rest = (x.join(y, "shingle")
-            .where("component_a < component_b")
-            .where(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
-            .groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), "n_shingles_a", "n_shingles_b")
-            .agg(F.count("*").alias("n"))
-            .where(may_reach("n", "n_shingles_a", "n_shingles_b")).select("a", "b").distinct())
+            .where("component_a != component_b and (n_shingles_a, doc_id_a) < (n_shingles_b, doc_id_b)")
+            .where(f"100 * n_shingles_a >= {percent} * n_shingles_b")
+            .where(reaches("least(n_shingles_a - place_a, n_shingles_b - place_b)", "n_shingles_a", "n_shingles_b"))
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     known = connected_components(edges.union(linked(rest, docs, words, percent)))
     return (sizes.select("doc_id", "n_shingles").join(known, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
