@@ -33,6 +33,8 @@ PERCENT = 80
 #: Slots of the table of shingle counts (32-bit each, so 4 MB per task).
 SLOTS = 1 << 20
 _PARTS = 32
+#: Bits of the map that keeps most texts without a partner out of a shuffle (4 MB).
+_BITS = 1 << 25
 #: Longer lists count as this long.
 _MOST = 32767
 #: Shingles are 48-bit hashes: two sets of 1,000 collide once in 10^8 pairs.
@@ -129,6 +131,21 @@ def short_lists(docs: DataFrame, slot_counts: np.ndarray, words: int = WORDS, pe
         entries, "shingle long, doc_id long, n_shingles long, place long")
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose doc_id is in ``ids``, and a few others that share
+    a bit with one. The map of bits has a fixed size, so it can be broadcast
+    however many ids there are; with very many, it only lets more others through."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(_BITS)) + 1
+    bits = (ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.expr("shiftleft(1, cast(_at % 8 as int))")) != 0
+    return (docs.withColumns({"_bucket": F.bitmap_bucket_number(bit), "_at": at})
+            .join(F.broadcast(bits), (F.col("_bucket") == F.col("bucket")) & is_set, "left_semi")
+            .drop("_bucket", "_at"))
+
+
 def linked(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets reach the overlap. Texts travel, not
     sets, as they take less room."""
@@ -147,9 +164,10 @@ def linked(pairs: DataFrame, docs: DataFrame, words: int = WORDS, percent: int =
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = written(pairs)
-    # Written, its size is known, and a small one spares the texts a shuffle.
+    # Only texts of these documents are shuffled. Written, the table's size is
+    # known, and a small one spares even that.
     ends = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.join(ends, "doc_id", "left_semi")
+    texts = _likely(docs, ends).join(ends, "doc_id", "left_semi")
 
     def side(name):
         return texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
