@@ -48,7 +48,8 @@ def components(ids, linked):
     return head
 
 
-def test_similar_documents_equal_brute_force(docs, texts):
+def expected_groups(texts):
+    """(n_shingles, component_id) by doc_id, from comparing all pairs."""
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
@@ -56,8 +57,38 @@ def test_similar_documents_equal_brute_force(docs, texts):
     linked = [(a, b) for a in range(len(sets)) for b in range(a)
               if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     head = components(range(len(sets)), linked)
+    return {i: (len(s), head[i]) for i, s in enumerate(sets)}
+
+
+def test_similar_documents_equal_brute_force(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(docs).collect()}
-    assert got == {i: (len(s), head[i]) for i, s in enumerate(sets)}
+    assert got == expected_groups(texts)
+
+
+def test_families_of_near_copies_on_both_sides_of_the_threshold(spark):
+    # Texts made up for the test: up to five changed words or a cut end each.
+    rng, texts = random.Random(5), []
+    for family in range(4):
+        base = [f"f{family}w{i}" for i in range(40 + 45 * family)]
+        for copy in range(40):
+            words = base[:len(base) - rng.choice([0, 0, 3, 8, 12])]
+            for at in rng.sample(range(len(words)), rng.randrange(1, 6)):
+                words[at] = f"own{copy}x{at}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_documents(docs).collect()}
+    expected = expected_groups(texts)
+    assert got == expected
+    assert 4 < len({c for _, c in expected.values()}) < len(texts)
+
+
+def test_texts_of_wanted_documents_pass_the_bit_map(spark):
+    docs = spark.range(-500, 20000).selectExpr("id as doc_id", "string(id) as text")
+    wanted = docs.where("doc_id % 7 = 0").select("doc_id")
+    passed = shingle_join._likely(docs, wanted)
+    assert wanted.exceptAll(passed.select("doc_id")).count() == 0
+    assert passed.count() < 1.1 * wanted.count()
 
 
 def test_a_document_with_two_texts_links_by_both(spark):
