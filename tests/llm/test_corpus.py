@@ -192,6 +192,17 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("<p>" + html.escape("a < b, ") * 20000) == ("a < b, " * 20000).strip()
 
 
+def test_main_text_keeps_short_parts_of_the_article():
+    """Made-up pages, with and without an article element."""
+    long = "A long paragraph, with marks, that goes on; and on, and on. " * 8
+    parts = (f"<h1>Head</h1><p>{long}</p><ul><li>Salt</li><li><b>Oil</b></li></ul><table><tr><td>1 kg</td><td>2 l</td></tr></table>"
+             f"<figure><img src=x><figcaption>A pan</figcaption></figure><pre>x = 1 <span class=comment># one</span></pre><p>{long}</p>")
+    want = "\n".join(["Head", long.strip(), "Salt", "Oil", "1 kg", "2 l", "A pan", "x = 1 # one", long.strip()])
+    menu = "<div><ul><li><a href=x>Home</a></li></ul></div>"
+    for tag in ("article", "div"):
+        assert main_text.main_text(f"<body>{menu}<{tag}>{parts}</{tag}><div>Log in</div></body>") == want
+
+
 def test_url_rules_and_words(spark):
     """Made-up hosts; one runs an unwanted name together."""
     urls = ["http://a.example.net/en/1", "http://x.net/", "https://EXAMPLE.com/de/2?q", "http://bet-win.example.com/a",

@@ -3,8 +3,10 @@
 A page is read as text blocks, each under its root-to-leaf path of tags. Text
 length, link text and punctuation are summed per path. Content paths hold long
 blocks with much punctuation; menus and teasers hold short ones or links. Each
-path's two ratios are smoothed with those of its neighbours in page order, fused
-into one score, and paths below a share of the page's best score are dropped.
+path's two ratios are smoothed with those of its neighbours in page order and fused
+into one score. Paths that reach a share of the page's best score show where the
+content is: the articles that hold them, else their common ancestor. All text there
+is kept, short list items, table cells and captions too.
 
 Elements whose tag, role or class says that they are never content (navigation,
 forms, adverts, comments, ...) are left out before counting.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes template svg math".split())
 #: Elements that are never a page's main text.
-BOILERPLATE = frozenset("head nav footer aside form button select menu dialog object canvas audio video".split())
+BOILERPLATE = frozenset("head nav footer aside button select menu dialog object canvas audio video".split())
 #: Elements within a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -43,6 +46,8 @@ MARKS = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer gdpr header hidden masthead menu modal nav navbar "
     "navigation newsletter notice notification pagination popup promo promoted related replies reply respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe teaser toolbar widget".split())
+#: Elements that can hold a page's whole content; others are parts of it.
+CONTAINERS = frozenset("html body div article main form center".split())
 #: What an open element's start tag closes when it comes without an end tag.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -59,20 +64,46 @@ _HIDDEN = re.compile(r"""(?:^|[\s"'/])(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？…]")
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BOILERPLATE or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    words = (w for m in _MARK.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower()))
-    return any(w in MARKS for w in words) or bool(_HIDDEN.search(attributes))
+class Element(NamedTuple):
+    tag: str
+    #: Words of its names that mark boilerplate.
+    marks: frozenset[str]
 
 
-def text_blocks(page: str) -> list[tuple[str, str, int]]:
-    """(path, text, characters in links) of each block that may be content, in
-    page order. Character references are decoded and white space is one space."""
-    blocks: list[tuple[str, str, int]] = []
+class Block(NamedTuple):
+    path: str
+    text: str
+    #: Characters in links.
+    links: int
+    #: Places of the open elements in the page's list, outermost first.
+    within: tuple[int, ...]
+
+    @property
+    def own(self) -> int:
+        """Characters outside links."""
+        return len(self.text) - self.links
+
+
+def _element(tag: str, attributes: str, in_article: bool) -> Element:
+    marks: set[str] = {"form"} if tag == "form" else set()
+    if attributes and tag not in ("html", "body"):
+        for m in _MARK.finditer(attributes):
+            for name in m[1].lower().strip("\"'").split():
+                words = {w for w in re.split(r"[^a-z]+", name) if w}
+                found = words & MARKS - ({"header"} if in_article else set())
+                marks |= found
+        if _HIDDEN.search(attributes):
+            marks.add("hidden")
+    return Element(tag, frozenset(marks))
+
+
+def text_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """The blocks that may be content, in page order, and the page's elements.
+    Character references are decoded and white space is one space."""
+    blocks: list[Block] = []
+    elements: list[Element] = []
     stack: list[str] = []
+    places: list[int] = []
     skipped: int | None = None  # depth of the outermost boilerplate element
     parts: list[str] = []
     links = at = 0
@@ -81,7 +112,7 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(("/".join(t for t in stack if t not in INLINE), text, min(links, len(text))))
+            blocks.append(Block("/".join(t for t in stack if t not in INLINE), text, min(links, len(text)), tuple(places)))
         parts.clear()
         links = 0
 
@@ -89,7 +120,7 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal skipped
         if any(t not in INLINE for t in stack[depth:]):
             end_block()
-        del stack[depth:]
+        del stack[depth:], places[depth:]
         if skipped is not None and depth <= skipped:
             skipped = None
 
@@ -133,23 +164,57 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
                 end_block()
             if tag in VOID:
                 continue
-            if skipped is None and _is_boilerplate(tag, m[3], "article" in stack or "main" in stack):
+            in_article = "article" in stack or "main" in stack
+            element = _element(tag, m[3], in_article)
+            # Words within a line cannot wrap the article; in code, names are colours.
+            marked = tag in INLINE and element.marks and "pre" not in stack and "code" not in stack
+            if skipped is None and (tag in BOILERPLATE or tag == "header" and not in_article or marked):
                 end_block()
                 skipped = len(stack)
             stack.append(tag)
+            places.append(len(elements))
+            elements.append(element)
     text(page[at:])
     end_block()
-    return blocks
+    return blocks, elements
+
+
+def _without_marked(blocks: list[Block], elements: list[Element]) -> list[Block]:
+    """``blocks`` outside the elements that their names mark as boilerplate."""
+    marked = {i for i, e in enumerate(elements) if e.marks and e.tag not in INLINE | {"article", "main"}}
+    return [b for b in blocks if marked.isdisjoint(b.within)]
+
+
+def _regions(content: list[Block], elements: list[Element]) -> set[int | None]:
+    """The elements that hold ``content``: outermost articles, and the common
+    container of what is in none (None: the whole page)."""
+    found: set[int | None] = set()
+    common: tuple[int, ...] | None = None
+    for b in content:
+        article = next((i for i in b.within if elements[i].tag == "article"), None)
+        if article is not None:
+            found.add(article)
+        elif common is None:
+            common = b.within
+        else:
+            n = next((n for n, (i, j) in enumerate(zip(common, b.within)) if i != j), min(len(common), len(b.within)))
+            common = common[:n]
+    if common is not None:
+        # A table, list or section is a part of the content, not all of it.
+        first = next((n for n, i in enumerate(common) if elements[i].tag not in CONTAINERS), len(common))
+        found.add(common[first - 1] if first else None)
+    return found
 
 
 def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
     """The content blocks of a page, joined by newlines; "" if there are none."""
-    blocks = text_blocks(page or "")
+    blocks, elements = text_blocks(page or "")
+    blocks = _without_marked(blocks, elements)
     sums: dict[str, list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, links in blocks:
-        own = sums[path]
-        own[0] += len(text) - links
-        own[1] += len(_PUNCTUATION.findall(text)) if len(text) > links else 0
+    for b in blocks:
+        own = sums[b.path]
+        own[0] += b.own
+        own[1] += len(_PUNCTUATION.findall(b.text)) if b.own else 0
         own[2] += 1
     # Two ratios per path: text and punctuation, each per block.
     paths = list(sums)
@@ -162,13 +227,21 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
         scores[path] = length * marks if sums[path][0] else 0.0
     least = threshold * max(scores.values(), default=0.0)
     keep = {path for path, score in scores.items() if score and score >= least}
+    regions = _regions([b for b in blocks if b.path in keep], elements)
+
+    def is_content(b: Block) -> bool:
+        if b.path in keep or any(i in regions and elements[i].tag == "article" for i in b.within):
+            return True
+        # Outside articles, lines of links are menus.
+        return 2 * b.links <= len(b.text) and (None in regions or not regions.isdisjoint(b.within))
+
+    kept = [is_content(b) for b in blocks]
     # A heading belongs to the content that follows it under the same parent.
-    kept = [path in keep for path, _, _ in blocks]
     for i in range(len(blocks) - 2, -1, -1):
-        parent, _, tag = blocks[i][0].rpartition("/")
-        if tag in HEADINGS and kept[i + 1] and blocks[i + 1][0].startswith(parent):
+        parent, _, tag = blocks[i].path.rpartition("/")
+        if tag in HEADINGS and kept[i + 1] and blocks[i + 1].path.startswith(parent):
             kept[i] = True
-    return "\n".join(text for (_, text, _), k in zip(blocks, kept) if k)
+    return "\n".join(b.text for b, k in zip(blocks, kept) if k)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
