@@ -203,6 +203,20 @@ def test_main_text_keeps_short_parts_of_the_article():
         assert main_text.main_text(f"<body>{menu}<{tag}>{parts}</{tag}><div>Log in</div></body>") == want
 
 
+def test_main_text_survives_marked_wrappers():
+    """Made-up pages whose layout names contain words that mark boilerplate."""
+    long = "A long paragraph, with marks, that goes on; and on, and on."
+    extra = f"<div class=sidebar><p>{long[:30]}</p></div><div id=comments><p>{long * 2}</p></div>"
+    want = "\n".join([long] * 3)
+    text = f"<p>{long}</p>" * 3
+    for page in (f'<div class="site has-sidebar"><article>{text}</article>{extra}</div>',
+                 f'<div class="site has-sidebar"><div>{text}</div>{extra}</div>',
+                 f'<div class="elementor-widget-container">{text}</div>{extra}',
+                 "<div>" + f'<div class="elementor-widget-container"><p>{long}</p></div>' * 3 + f"</div>{extra}",
+                 f'<form id=page><div>{text}</div>{extra}</form>'):
+        assert main_text.main_text(f"<body>{page}</body>") == want
+
+
 def test_url_rules_and_words(spark):
     """Made-up hosts; one runs an unwanted name together."""
     urls = ["http://a.example.net/en/1", "http://x.net/", "https://EXAMPLE.com/de/2?q", "http://bet-win.example.com/a",

@@ -8,8 +8,10 @@ into one score. Paths that reach a share of the page's best score show where the
 content is: the articles that hold them, else their common ancestor. All text there
 is kept, short list items, table cells and captions too.
 
-Elements whose tag, role or class says that they are never content (navigation,
-forms, adverts, comments, ...) are left out before counting.
+Elements whose tag says that they are never content (navigation, asides, ...) are
+left out before counting. A class, id or role that says so (adverts, comments, ...)
+is evidence only: layout wrappers carry such words too, so an element that holds the
+article or most of the page's text stays.
 """
 
 from __future__ import annotations
@@ -68,6 +70,8 @@ class Element(NamedTuple):
     tag: str
     #: Words of its names that mark boilerplate.
     marks: frozenset[str]
+    #: Whether a name consists of such words only, or the element is hidden.
+    plain: bool
 
 
 class Block(NamedTuple):
@@ -86,15 +90,18 @@ class Block(NamedTuple):
 
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
     marks: set[str] = {"form"} if tag == "form" else set()
+    plain = False
     if attributes and tag not in ("html", "body"):
         for m in _MARK.finditer(attributes):
             for name in m[1].lower().strip("\"'").split():
                 words = {w for w in re.split(r"[^a-z]+", name) if w}
                 found = words & MARKS - ({"header"} if in_article else set())
                 marks |= found
+                plain |= bool(found) and found == words
         if _HIDDEN.search(attributes):
             marks.add("hidden")
-    return Element(tag, frozenset(marks))
+            plain = True
+    return Element(tag, frozenset(marks), plain)
 
 
 def text_blocks(page: str) -> tuple[list[Block], list[Element]]:
@@ -180,9 +187,41 @@ def text_blocks(page: str) -> tuple[list[Block], list[Element]]:
 
 
 def _without_marked(blocks: list[Block], elements: list[Element]) -> list[Block]:
-    """``blocks`` outside the elements that their names mark as boilerplate."""
-    marked = {i for i, e in enumerate(elements) if e.marks and e.tag not in INLINE | {"article", "main"}}
-    return [b for b in blocks if marked.isdisjoint(b.within)]
+    """``blocks`` outside the elements that their names mark as boilerplate. A
+    mark does not count on an element that holds the article or most of the
+    page's text, nor a word whose elements hold most of it together."""
+    suspects = {i for b in blocks for i in b.within if elements[i].marks and elements[i].tag not in INLINE | {"article", "main"}}
+    if not suspects:
+        return blocks
+
+    def held(left: list[Block]) -> dict[int, int]:
+        sums: dict[int, int] = defaultdict(int)
+        for b in left:
+            for i in b.within:
+                sums[i] += b.own
+        return sums
+
+    def outside(marked: set[int]) -> list[Block]:
+        return [b for b in blocks if marked.isdisjoint(b.within)]
+
+    size, total = held(blocks), sum(b.own for b in blocks)
+    # The article: the longest, where possible one that is not marked itself.
+    articles = [i for i in size if elements[i].tag in ("article", "main") and size[i] > THRESHOLD * total]
+    article = max(articles, key=lambda i: (not elements[i].marks, size[i], i), default=None)
+    if article is not None:
+        around = next(b.within for b in blocks if article in b.within)
+        suspects -= set(around[:around.index(article)])
+    # Names like "comments" need more to be overruled than ones like "has-sidebar".
+    plain = {i for i in suspects if elements[i].plain and size[i] < (1 - THRESHOLD) * total}
+    left = outside(plain)
+    size, total = held(left), sum(b.own for b in left)
+    others = {i for i in suspects - plain if not elements[i].plain and 2 * size[i] <= total}
+    words: dict[str, int] = defaultdict(int)
+    for b in left:
+        for word in {w for i in b.within if i in others for w in elements[i].marks}:
+            words[word] += b.own
+    idle = {w for w, n in words.items() if 2 * n > total}
+    return outside(plain | {i for i in others if elements[i].marks - idle})
 
 
 def _regions(content: list[Block], elements: list[Element]) -> set[int | None]:
