@@ -231,6 +231,15 @@ def test_url_rules_and_words(spark):
     assert got[7][:2] == ("", "") and got[8][2] == "org/fr/"
 
 
+def test_rare_unwanted_words_count_among_many(spark):
+    """Made-up URLs: 60,000 words are more frequent than the unwanted one."""
+    word = "translate(cast(id as string), '0123456789', 'bcdfghjklm')"
+    many = spark.range(60_000).selectExpr("id as page_id", f"concat('http://a.example.com/', {word}, '/', {word}) as url")
+    rare = spark.createDataFrame([(-1, "http://a.example.com/casino")], "page_id long, url string")
+    got = url_filter.judge_urls(many.union(rare)).where("verdict = 'block'").collect()
+    assert [r.page_id for r in got] == [-1]
+
+
 def test_rates_reach_the_target_weights(spark):
     members = spark.createDataFrame([(10, [0.9, 0.1])] * 6 + [(10, [0.2, 0.8])] * 2 + [(0, [0.5, 0.5])],
                                     "tokens long, memberships array<double>")

@@ -5,19 +5,21 @@ all URLs spell apart, splits each part of a host into its likeliest words (the
 Viterbi path). Multinomial naive Bayes then scores the words of host and path. Its
 training labels are weak: a URL counts as unwanted if one of its words is in a
 given list. What occurs together with such words thereby counts as well.
+
+Both models cover all words, however rare: they are tables, joined to the words of
+each URL.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import widened
+from tickvault.llm.common import written
 from tickvault.sources.tables import read_table
 
 #: (host, path, verdict): fits the host and its subdomains if the path starts so.
@@ -26,10 +28,10 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 UNWANTED = frozenset(
     "ads adult bet bets betting bingo casino cheap cialis dating escort escorts gambling hentai jackpot loan loans lottery "
     "payday pills poker porn replica roulette sex slots spam torrent viagra warez xxx".split())
-#: Words kept by the models: the most frequent ones, so that both stay small.
-VOCABULARY = 50_000
 #: Shortest words that a run of letters may be split into.
 SHORTEST = 3
+#: Longest part of a host name between dots, so no word in one is longer.
+LONGEST = 63
 _WORDS = r"[a-z]+"
 
 
@@ -52,94 +54,77 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
     return found
 
 
-def word_counts(urls: DataFrame, vocabulary: int = VOCABULARY) -> dict[str, int]:
-    """How often words stand apart in ``urls`` (host, path), in paths and in
-    hyphenated names: at most ``vocabulary`` words, the most frequent first."""
+def word_counts(urls: DataFrame) -> DataFrame:
+    """(word, n): how often words stand apart in ``urls`` (host, path, n), in
+    paths and in hyphenated names. Unwanted words count once at least."""
     apart = F.regexp_extract_all("host", F.lit(r"[a-z0-9]+(?:-[a-z0-9]+)+"), F.lit(0))
     text = F.lower(F.concat_ws(" ", "path", apart))
-    rows = (urls.groupBy("host", "path").agg(F.count("*").alias("n"))
-            .select("n", F.explode(F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0))).alias("word"))
-            .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(vocabulary).collect())
-    return {r["word"]: r["n"] for r in rows}
-
-
-def word_costs(counts: dict[str, int]) -> dict[str, float]:
-    """The segmenter's table: what each word costs, by its frequency. Square
-    roots keep names that one large site repeats from ruling every split."""
-    counts = {w: n for w, n in counts.items() if len(w) >= SHORTEST}
-    for word in UNWANTED:
-        counts.setdefault(word, 1)
-    total = sum(counts.values())
-    return {w: 0.5 * math.log(total / n) + 1 for w, n in counts.items()}
-
-
-class Segmenter:
-    """Splits runs of letters into words by a unigram model. A run that known
-    words do not cover whole stays in one piece, so that no unwanted word is read
-    into the middle of another."""
-
-    def __init__(self, costs: dict[str, float]):
-        self.cost = costs
-        self.longest = max(map(len, costs), default=1)
-        self.split = lru_cache(100_000)(self._split)
-
-    def _split(self, run: str) -> tuple[str, ...]:
-        best = [0.0] + [math.inf] * len(run)
-        start = [0] * (len(run) + 1)
-        for end in range(1, len(run) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                cost = best[begin] + self.cost.get(run[begin:end], math.inf)
-                if cost < best[end]:
-                    best[end], start[end] = cost, begin
-        if math.isinf(best[-1]):
-            return (run,)
-        words, end = [], len(run)
-        while end:
-            words.append(run[start[end]:end])
-            end = start[end]
-        return tuple(reversed(words))
-
-    def words(self, host: str, path: str) -> list[str]:
-        """The words of a URL; those of the host may be split further."""
-        found = [w for run in re.findall(_WORDS, host) for w in self.split(run)]
-        return found + re.findall(_WORDS, path.lower())
-
-
-def split_urls(urls: DataFrame, costs: dict[str, float]) -> DataFrame:
-    """``urls`` (host, path, ...) with words, those of host and path."""
-    shared = urls.sparkSession.sparkContext.broadcast(costs)
-    host, path = urls.columns.index("host"), urls.columns.index("path")
+    given = urls.sparkSession.createDataFrame([(0, w) for w in sorted(UNWANTED)], "n long, word string")
+    return (urls.select("n", F.explode(F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0))).alias("word"))
+            .where(F.length("word").between(SHORTEST, LONGEST)).union(given)
+            .groupBy("word").agg(F.greatest(F.sum("n"), F.lit(1)).alias("n")))
+
+
+def best_split(run: str, costs: dict[str, float]) -> list[str]:
+    """The cheapest words that make up ``run``. A run that known words do not
+    cover whole stays in one piece, so that no unwanted word is read into the
+    middle of another."""
+    best = [0.0] + [math.inf] * len(run)
+    start = [0] * (len(run) + 1)
+    for end in range(1, len(run) + 1):
+        for begin in range(max(0, end - LONGEST), end):
+            cost = best[begin] + costs.get(run[begin:end], math.inf)
+            if cost < best[end]:
+                best[end], start[end] = cost, begin
+    if math.isinf(best[-1]):
+        return [run]
+    words, end = [], len(run)
+    while end:
+        words.append(run[start[end]:end])
+        end = start[end]
+    return words[::-1]
+
+
+def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``hosts`` (host, distinct) with words, by the frequencies in ``counts``
+    (word, n). Square roots keep names that one large site repeats from ruling
+    every split."""
+    total = counts.agg(F.sum("n")).first()[0]
+    costs = counts.select("word", (0.5 * F.log(total / F.col("n")) + 1).alias("cost"))
+    # Every stretch of letters that may be a word.
+    stretches = F.expr(f"""array_distinct(flatten(transform(
+        filter(regexp_extract_all(host, '{_WORDS}', 0), r -> length(r) >= {SHORTEST}),
+        r -> flatten(transform(sequence(1, length(r) - {SHORTEST - 1}), b -> transform(
+            sequence({SHORTEST}, least({LONGEST}, length(r) - b + 1)), k -> substr(r, b, k)))))))""")
+    known = (hosts.select("host", F.explode(stretches).alias("word")).join(costs, "word")
+             .groupBy("host").agg(F.collect_list("word").alias("known"), F.collect_list("cost").alias("costs")))
 
     def split(batches):
-        own = Segmenter(shared.value)
         for batch in batches:
-            found = [own.words(h, p) for h, p in zip(batch.column(host).to_pylist(), batch.column(path).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.string()))],
-                                             [*batch.schema.names, "words"])
+            found = []
+            for host, words, prices in zip(*(c.to_pylist() for c in batch.columns)):
+                own = dict(zip(words or (), prices or ()))
+                found.append([w for run in re.findall(_WORDS, host) for w in best_split(run, own)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["host", "words"])
 
-    return urls.mapInArrow(split, widened(urls, "words array<string>"))
+    return hosts.join(known, "host", "left").select("host", "known", "costs").mapInArrow(split, "host string, words array<string>")
 
 
-def word_weights(split: DataFrame, unwanted: frozenset[str] = UNWANTED, vocabulary: int = VOCABULARY) -> dict[str, float]:
-    """Naive Bayes log odds per word from ``split`` (host, path, words), counting
-    each host's word once per distinct path. Counts are smoothed with the word's
-    overall frequency, so a word without evidence weighs nothing and one seen
-    only in wanted URLs speaks for them."""
+def word_weights(split: DataFrame, unwanted: frozenset[str] = UNWANTED) -> DataFrame:
+    """(word, weight): naive Bayes log odds of every word of ``split`` (host,
+    path, words; distinct), counting each host's word once per path. Counts are
+    smoothed with the word's overall frequency, so a word without evidence weighs
+    nothing and one seen only in wanted URLs speaks for them."""
     bad = F.arrays_overlap("words", F.array(*map(F.lit, sorted(unwanted))))
-    rows = (split.select("host", "path", "words", bad.cast("long").alias("bad")).dropDuplicates(["host", "path"])
-            .select("bad", F.explode("words").alias("word"))
-            .groupBy("word").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
-            .orderBy(F.desc("n"), "word").limit(vocabulary).collect())
-    total, bad_total = sum(r["n"] for r in rows), sum(r["bad"] for r in rows)
+    counts = written(split.select(bad.cast("long").alias("bad"), F.explode("words").alias("word"))
+                     .groupBy("word").agg(F.sum("bad").alias("bad"), F.count("*").alias("n")))
+    total, bad_total = (x or 0 for x in counts.agg(F.sum("n"), F.sum("bad")).first())
     if not bad_total:
-        return {}
-    weights = {}
-    for r in rows:
-        share = r["n"] / total
-        in_bad = (r["bad"] + share) / (bad_total + 1)
-        in_good = (r["n"] - r["bad"] + share) / (total - bad_total + 1)
-        weights[r["word"]] = math.log(in_bad / in_good)
-    return weights
+        return counts.select("word", F.lit(0.0).alias("weight"))
+    share = F.col("n") / total
+    in_bad = (F.col("bad") + share) / (bad_total + 1)
+    in_good = (F.col("n") - F.col("bad") + share) / (total - bad_total + 1)
+    return counts.select("word", F.log(in_bad / in_good).alias("weight"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -148,20 +133,16 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     classifier: block if the odds are above 0. Null and empty URLs are allowed."""
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    split = split_urls(urls, word_costs(word_counts(urls)))
-    shared = split.sparkSession.sparkContext.broadcast(word_weights(split))
-
-    def score(batches):
-        for batch in batches:
-            odds = [sum(shared.value.get(w, 0.0) for w in words) for words in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(odds, pa.float64())],
-                                             ["page_id", "host", "path", "log_odds"])
-
-    kind = pages.schema["page_id"].dataType.simpleString()
-    scored = split.select("page_id", "host", "path", "words").mapInArrow(
-        score, f"page_id {kind}, host string, path string, log_odds double")
+    distinct = written(urls.groupBy("host", "path").agg(F.count("*").alias("n")))
+    hosts = host_words(distinct.select("host").distinct(), written(word_counts(distinct)))
+    in_path = F.regexp_extract_all(F.lower("path"), F.lit(_WORDS), F.lit(0))
+    split = written(distinct.join(hosts, "host").select("host", "path", F.concat("words", in_path).alias("words")))
+    # Rounded, as the order of a sum may change its last digits.
+    odds = (split.select("host", "path", F.explode("words").alias("word")).join(word_weights(split), "word")
+            .groupBy("host", "path").agg(F.round(F.sum("weight"), 9).alias("log_odds")))
     found = matching_rule(F.col("host"), F.col("path"), rules)
-    return (scored.withColumn("found", found)
+    return (urls.join(odds, ["host", "path"], "left").withColumn("found", found)
+            .withColumn("log_odds", F.coalesce("log_odds", F.lit(0.0)))
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow")).alias("verdict"),
                     "log_odds"))
