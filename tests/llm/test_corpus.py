@@ -240,6 +240,15 @@ def test_rare_unwanted_words_count_among_many(spark):
     assert [r.page_id for r in got] == [-1]
 
 
+def test_unwanted_words_are_found_beside_unknown_names(spark):
+    """Made-up hosts and ordinary names that hold an unwanted word by chance."""
+    bad = "mycasino adultx casinozorbly zorblypoker pornhaven qcasinoq".split()
+    good = "essex tibet specialists elizabeth roads downloads updating alphabet garden diabetes socialism".split()
+    pages = spark.createDataFrame([(n, f"http://{n}.example.com/down/{i}") for i, n in enumerate(bad + good)],
+                                  "page_id string, url string")
+    assert {r.page_id for r in url_filter.judge_urls(pages).where("verdict = 'block'").collect()} == set(bad)
+
+
 def test_rates_reach_the_target_weights(spark):
     members = spark.createDataFrame([(10, [0.9, 0.1])] * 6 + [(10, [0.2, 0.8])] * 2 + [(0, [0.5, 0.5])],
                                     "tokens long, memberships array<double>")

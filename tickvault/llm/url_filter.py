@@ -28,6 +28,18 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 UNWANTED = frozenset(
     "ads adult bet bets betting bingo casino cheap cialis dating escort escorts gambling hentai jackpot loan loans lottery "
     "payday pills poker porn replica roulette sex slots spam torrent viagra warez xxx".split())
+#: Ordinary words that hold an unwanted one by chance.
+ORDINARY = frozenset(
+    "abetting accommodating alphabet alphabets backdating betray cheapside commercialisation commercialise commercialised "
+    "consolidating elucidating essex inundating intimidating invalidating liquidating mandating middlesex "
+    "predating racialism replicate replicated replicates replicating replication replicator sextant sexton "
+    "sloan sloane socialisation socialise socialising socialism socialist socialists specialisation specialise specialised "
+    "specialising specialism specialist specialists spills pillsbury sussex torrential updating validating wessex".split())
+#: What an unknown stretch of letters costs in a split, at first and per letter, in
+#: costs of a word seen once. An unwanted word of four letters is thus found at
+#: either end of an unknown name, one of five also within it; those of three letters
+#: are in too many ordinary names (tibet, roads) and need known words around them.
+UNKNOWN = (0.33, 0.33)
 #: Shortest words that a run of letters may be split into.
 SHORTEST = 3
 #: Longest part of a host name between dots, so no word in one is longer.
@@ -56,41 +68,44 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 def word_counts(urls: DataFrame) -> DataFrame:
     """(word, n): how often words stand apart in ``urls`` (host, path, n), in
-    paths and in hyphenated names. Unwanted words count once at least."""
+    paths and in hyphenated names. Unwanted and ordinary words count once at least."""
     apart = F.regexp_extract_all("host", F.lit(r"[a-z0-9]+(?:-[a-z0-9]+)+"), F.lit(0))
     text = F.lower(F.concat_ws(" ", "path", apart))
-    given = urls.sparkSession.createDataFrame([(0, w) for w in sorted(UNWANTED)], "n long, word string")
+    given = urls.sparkSession.createDataFrame([(0, w) for w in sorted(UNWANTED | ORDINARY)], "n long, word string")
     return (urls.select("n", F.explode(F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0))).alias("word"))
             .where(F.length("word").between(SHORTEST, LONGEST)).union(given)
             .groupBy("word").agg(F.greatest(F.sum("n"), F.lit(1)).alias("n")))
 
 
-def best_split(run: str, costs: dict[str, float]) -> list[str]:
-    """The cheapest words that make up ``run``. A run that known words do not
-    cover whole stays in one piece, so that no unwanted word is read into the
-    middle of another."""
-    best = [0.0] + [math.inf] * len(run)
-    start = [0] * (len(run) + 1)
+def best_split(run: str, costs: dict[str, float], once: float) -> list[str]:
+    """The cheapest split of ``run`` into known words and unknown stretches.
+    ``once`` is the cost of a word seen once."""
+    first, letter = (once * x for x in UNKNOWN)
+    # Per place: the cheapest way there by a word, and by an unknown stretch.
+    word, gap = [(0.0, 0)], [(math.inf, 0)]
     for end in range(1, len(run) + 1):
-        for begin in range(max(0, end - LONGEST), end):
-            cost = best[begin] + costs.get(run[begin:end], math.inf)
-            if cost < best[end]:
-                best[end], start[end] = cost, begin
-    if math.isinf(best[-1]):
-        return [run]
-    words, end = [], len(run)
+        word.append(min(((min(word[begin][0], gap[begin][0]) + costs[run[begin:end]], begin)
+                         for begin in range(max(0, end - LONGEST), end) if run[begin:end] in costs), default=(math.inf, 0)))
+        gap.append(min((word[end - 1][0] + first + letter, end - 1), (gap[end - 1][0] + letter, gap[end - 1][1])))
+    words, end, unknown = [], len(run), gap[-1][0] < word[-1][0]
     while end:
-        words.append(run[start[end]:end])
-        end = start[end]
+        begin = (gap if unknown else word)[end][1]
+        words.append(run[begin:end])
+        # Two unknown stretches never meet.
+        unknown = not unknown and gap[begin][0] < word[begin][0]
+        end = begin
     return words[::-1]
 
 
 def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     """``hosts`` (host, distinct) with words, by the frequencies in ``counts``
     (word, n). Square roots keep names that one large site repeats from ruling
-    every split."""
+    every split. Unwanted words cost as if seen once: where they are common, they
+    are no likelier to be in other names."""
     total = counts.agg(F.sum("n")).first()[0]
-    costs = counts.select("word", (0.5 * F.log(total / F.col("n")) + 1).alias("cost"))
+    once = 0.5 * math.log(total) + 1
+    seen = F.when(F.col("word").isin(*UNWANTED), 1).otherwise(F.col("n"))
+    costs = counts.select("word", (0.5 * F.log(total / seen) + 1).alias("cost"))
     # Every stretch of letters that may be a word.
     stretches = F.expr(f"""array_distinct(flatten(transform(
         filter(regexp_extract_all(host, '{_WORDS}', 0), r -> length(r) >= {SHORTEST}),
@@ -104,7 +119,7 @@ def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
             found = []
             for host, words, prices in zip(*(c.to_pylist() for c in batch.columns)):
                 own = dict(zip(words or (), prices or ()))
-                found.append([w for run in re.findall(_WORDS, host) for w in best_split(run, own)])
+                found.append([w for run in re.findall(_WORDS, host) for w in best_split(run, own, once)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["host", "words"])
 
     return hosts.join(known, "host", "left").select("host", "known", "costs").mapInArrow(split, "host string, words array<string>")
