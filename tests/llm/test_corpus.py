@@ -3,6 +3,7 @@
 import html
 import os
 import random
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -270,6 +271,19 @@ def test_licence_is_stated_or_inherited(spark):
                    None: (None, None), "ab/q.py": (None, None)}
 
 
+def test_wrapped_headers_and_whole_licences(spark):
+    """Standard notices, wrapped as comments before made-up code."""
+    texts = [(f"{i}", licence, "\n".join(["# Copyright 2020 A. Author", *("# " + line for line in textwrap.wrap(text, 60)),
+                                          "", *["total = price * count  # of the order"] * 50]))
+             for i, (licence, text) in enumerate(licenses.TEXTS)]
+    texts += [("a", "Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\nint x;"), ("b", "GPL-3.0", "/* SPDX-License-Identifier: GPL-3.0-or-later */"),
+              ("c", "GPL-3.0", "# Licensed under the GNU General Public License,\n# version 3"),
+              ("d", None, "With the permission of the author, and of the owner of the house, it is used in the film. " * 9)]
+    files = spark.createDataFrame([(path, text) for path, _, text in texts], "path string, text string")
+    got = {r.path: r.licence for r in licenses.stated_licences(files).collect()}
+    assert {path: got.get(path) for path, _, _ in texts} == {path: licence for path, licence, _ in texts}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert shingle_join.similar_documents(none).count() == 0
