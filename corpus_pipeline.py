@@ -9,6 +9,7 @@ written before the next stage reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault.llm import mixing, packing, quality_rules, quality_votes, shingle_join
 from tickvault.llm.common import written
@@ -28,10 +29,16 @@ def reject_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The first document of each group of near copies, and one row of each text
+    that is repeated under one id or without any."""
     groups = shingle_join.similar_documents(docs)
     extra = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(written(extra), "doc_id", "left_anti").withColumn("_digest", F.sha2("text", 256))
+    # Few texts are left twice: only their rows are grouped.
+    twice = written(left.where("text is not null").groupBy("_digest").count().where("count > 1").select("_digest"))
+    first = (left.join(twice, "_digest", "left_semi").groupBy("_digest")
+             .agg(F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row")))
+    return left.join(twice, "_digest", "left_anti").select(*docs.columns).union(first.select("row.*"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

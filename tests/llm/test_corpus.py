@@ -9,7 +9,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
+import corpus_pipeline
 from tickvault.llm import (licenses, main_text, mixing, packing, quality_rules, quality_votes, shingle_join, tokens,
                            url_filter, vector_links)
 
@@ -92,6 +94,15 @@ def test_texts_of_wanted_documents_pass_the_bit_map(spark):
     assert passed.count() < 1.1 * wanted.count()
 
 
+def test_copies_without_own_ids_are_dropped(spark):
+    """Made-up rows: one text under a repeated id and without any."""
+    text, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, text), (1, text), (2, text), (None, text), (None, other), (None, other), (3, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(str, got)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, text), (None, other), (3, None), (4, None)])
+
+
 def test_a_document_with_two_texts_links_by_both(spark):
     # Words made up for the test: 7 holds a copy of 1's text and a near copy of 9's.
     one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "xy")
