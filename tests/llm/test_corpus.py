@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickvault.llm import (licenses, main_text, mixing, packing, quality_rules, quality_votes, shingle_join, tokens,
@@ -29,7 +30,7 @@ def texts():
             for _ in range(edits):
                 own[rng.randrange(len(own))] = word()
             rows.append(" ".join(own))
-    return [*rows, None, "", " \n\t", "one", "ONE", "one two", "a\x1cb \xa0 c", "<|endoftext|>  x\n\n y", "long " * 5000]
+    return [*rows, None, "", " \n\t", "one", "ONE", "one two", "a\x1cb \xa0 c", "<|endoftext|>  x\n\n y", "a <|endoftext|> b<|endoftext|><|endoftext|>", "long " * 5000]
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +116,6 @@ def test_pieces_round_trip_and_fit(docs, texts):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in packing.pack(packing.token_pieces(docs, with_ids=True)).collect():
         by_doc[r.doc_id].append(r)
@@ -264,13 +264,24 @@ def test_unwanted_words_are_found_beside_unknown_names(spark):
 def test_rates_reach_the_target_weights(spark):
     members = spark.createDataFrame([(10, [0.9, 0.1])] * 6 + [(10, [0.2, 0.8])] * 2 + [(0, [0.5, 0.5])],
                                     "tokens long, memberships array<double>")
-    rate = mixing.fit_rates(members, [0.5, 0.5], total=80.0)
+    rate, gap = mixing.fit_rates(members, [0.5, 0.5], total=80.0)
+    assert gap < 0.001
     rows = members.select("tokens", "memberships", rate.alias("rate")).collect()
     assert all(r.rate >= 0 for r in rows)
     for k in range(2):
         assert sum(r.tokens * r.rate * r.memberships[k] for r in rows) == pytest.approx(40, rel=0.01)
 
 
+def test_overlapping_domains_reach_their_weights(spark):
+    members = spark.createDataFrame([(10, [0.6, 0.4])] * 5 + [(10, [0.4, 0.6])] * 5, "tokens long, memberships array<double>")
+    rate, gap = mixing.fit_rates(members, [0.55, 0.45], total=100.0)
+    found = members.select((F.col("tokens") * rate * F.get("memberships", F.lit(0))).alias("x")).agg(F.sum("x")).first()[0]
+    assert gap < 0.001 and found == pytest.approx(55, abs=0.1)
+    # No mix of these holds 90 % of the first domain.
+    rate, gap = mixing.fit_rates(members, [0.9, 0.1], total=100.0)
+    assert gap > 0.2
+
+
 def test_licence_is_stated_or_inherited(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT license."), ("a/b/c/x.py", "no word"), ("a/b/LICENSE.txt", "nothing"),

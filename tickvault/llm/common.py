@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,12 +44,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours by their minimum until every component is a star. Hubs are
     aggregated map-side, and the joins back are plain equi-joins that
     adaptive execution splits when skewed."""
-    pairs = written(edges.where("a != b")
-                    .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    def counted(pairs):
+        """``pairs`` written, and figures that tell whether a round changed them."""
+        seen = Observation()
+        pairs = written(pairs.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum")))
+        return pairs, seen.get
+
+    pairs, seen = counted(edges.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before = None
     while True:
-        seen = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if seen == before or seen[0] == 0:
+        if seen == before or seen["n"] == 0:
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 pairs.select("v", "v").distinct())
         before = seen
@@ -60,4 +64,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(lowest, "u").where("v != m")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        pairs = written(small.union(lowest).distinct())
+        pairs, seen = counted(small.union(lowest).distinct())

@@ -3,8 +3,8 @@
 A naive Bayes classifier, learnt from a labelled table, gives every document a
 probability for each domain. Each document then gets a nonnegative rate (how often
 it is used) such that the expected tokens per domain match the targets: a least
-squares problem solved by projected gradient steps. A step needs only one total
-per domain, so documents never leave the executors; a document's rate is the fold
+squares problem solved by projected gradient steps. A step needs only totals per
+domain and pair of domains, so documents never leave the executors; a document's rate is the fold
 of all steps over its own probabilities.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,6 @@ SAMPLE = 2000
 BUCKETS = 1024
 #: Words of a text depend on each other: together they count as this many.
 EVIDENCE = 8
-STEPS = 30
 TOLERANCE = 1e-4
 #: Target shares of tokens by language.
 LANGUAGE_WEIGHTS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
@@ -86,44 +86,58 @@ def _rate(steps: list[list[float]], least: float) -> Column:
 
 
 def fit_rates(members: DataFrame, weights: list[float], total: float | None = None,
-              least: float = 0.0, steps: int = STEPS, tolerance: float = TOLERANCE) -> Column:
+              least: float = 0.0, tolerance: float = TOLERANCE) -> tuple[Column, float]:
     """The rate per row of ``members`` (tokens, memberships) that brings the
     expected tokens of domain k as near as possible to ``weights[k]`` of
-    ``total``, with no rate below ``least``. Without a total, it is the smallest
-    for which no domain shrinks. The table is read once per step, so it should be
-    a written one. A domain without any tokens
-    cannot be reached and is ignored."""
+    ``total``, with no rate below ``least``; and the largest gap that is left, as a
+    share of the total. Without a total, it is the smallest for which no domain
+    shrinks. Steps are repeated until the totals match or no step brings them
+    nearer. The table is read once per step, so it should be a written one. A
+    domain without any tokens cannot be reached and is ignored."""
+    n = len(weights)
+    belongs = [F.get("memberships", F.lit(k)) for k in range(n)]
+
     def expected(history):
-        rate = _rate(history, least)
-        row = members.select(F.col("tokens") * rate * 1.0, "memberships").toDF("used", "memberships").agg(
-            *(F.sum(F.col("used") * F.get("memberships", F.lit(k))).alias(f"d{k}") for k in range(len(weights)))).first()
-        return [x or 0.0 for x in row]
-
-    share = [w / sum(weights) for w in weights]
-    at_once = now = expected([])
-    total = total or max((d / w for d, w in zip(at_once, share) if w), default=0.0)
-    targets = [w * total for w in share]
+        """Tokens per domain, and how they change with a step: the overlap of the
+        domains among rows that can still be used less."""
+        free = F.col("tokens") * (F.col("rate") > least).cast("int")
+        row = members.withColumn("rate", _rate(history, least)).agg(
+            *(F.sum(F.col("tokens") * F.col("rate") * b) for b in belongs),
+            *(F.sum(free * a * b) for a in belongs for b in belongs)).first()
+        values = np.array([x or 0.0 for x in row])
+        return values[:n], values[n:].reshape(n, n)
+
+    share = np.array(weights) / sum(weights)
+    now, overlap = expected([])
+    used = now > 0
+    total = total or max((now[share > 0] / share[share > 0]).tolist(), default=0.0)
+
+    def gap(tokens):
+        return float(np.abs(tokens - share * total)[used].max(initial=0)) / total if total else 0.0
+
     history: list[list[float]] = []
-    for _ in range(steps):
-        # Scaled by each domain's tokens, a full step never overshoots.
-        step = [(e - t) / d if d else 0.0 for e, t, d in zip(now, targets, at_once)]
-        if max(map(abs, step), default=0.0) < tolerance:
-            break
-        history.append(step)
-        before, now = now, expected(history)
-        if all(abs(a - b) <= tolerance * t for a, b, t in zip(before, now, targets)):
-            break
-    return _rate(history, least)
+    size = 1.0
+    while gap(now) > tolerance and size > 0.01:
+        # Scaled by the overlap, a full step meets the targets unless it is cut off at the least rate.
+        step = np.linalg.lstsq(overlap + np.diag(1e-9 * now + 1e-300), np.where(used, now - share * total, 0), rcond=1e-12)[0]
+        tried = [*history, (size * step).tolist()]
+        then, changed = expected(tried)
+        if gap(then) < (1 - size / 10) * gap(now):
+            history, now, overlap = tried, then, changed
+        else:
+            size /= 2
+    return _rate(history, least), gap(now)
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
                  total: float | None = None, least: float = 0.0) -> DataFrame:
-    """``docs`` with tokens, memberships and rate."""
+    """``docs`` with tokens, memberships, rate and gap, the largest share of all
+    tokens that a domain is off its target."""
     domains = sorted(weights)
     table = domain_classifier(docs, labelled, domains)
     members = written(domain_posteriors(docs, table, domains))
-    return members.withColumn("rate", fit_rates(members.select("tokens", "memberships"), [weights[d] for d in domains],
-                                               total, least))
+    rate, gap = fit_rates(members.select("tokens", "memberships"), [weights[d] for d in domains], total, least)
+    return members.withColumn("rate", rate).withColumn("gap", F.lit(gap))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

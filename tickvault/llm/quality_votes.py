@@ -88,6 +88,16 @@ class LabelledVectors:
         return (weight * self.labels[near]).sum(1) / weight.sum(1)
 
 
+def main_directions(x: np.ndarray, count: int = DIRECTIONS, steps: int = 12) -> np.ndarray:
+    """The first ``count`` right singular vectors of ``x``, as columns. Iterating on
+    a few more directions than wanted takes a small part of the room that a full
+    decomposition does."""
+    held = np.random.default_rng(0).standard_normal((x.shape[1], min(count + 16, *x.shape)), np.float32)
+    for _ in range(steps):
+        held = np.linalg.qr(x.T @ (x @ held))[0]
+    return held @ np.linalg.svd(x @ held, full_matrices=False)[2].T[:, :count]
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LabelledVectors:
     """Learn from at most ``sample`` rows of ``labels`` (doc_id, label 0/1) whose
     texts are in ``docs``. Null labels are left out; of rows that repeat an id,
@@ -109,8 +119,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> LabelledVec
     size = len(text_terms(""))
     x = np.frombuffer(b"".join(rows.column("terms").to_pylist()), np.float32).reshape(-1, size)
     weights = np.log((1 + len(x)) / (1 + (x > 0).sum(0))).astype(np.float32) + 1
-    _, _, directions = np.linalg.svd(x * weights, full_matrices=False) if len(x) else (0, 0, np.zeros((1, size), np.float32))
-    model = LabelledVectors(weights, directions[:DIRECTIONS].T.copy(), np.empty(0), rows.column("label").to_numpy())
+    directions = main_directions(x * weights) if len(x) else np.zeros((size, 1), np.float32)
+    model = LabelledVectors(weights, directions, np.empty(0), rows.column("label").to_numpy())
     model.vectors = model.project(x)
     return model
 

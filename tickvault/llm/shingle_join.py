@@ -237,9 +237,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
             .where(f"100 * n_shingles_a >= {percent} * n_shingles_b")
             .where(reaches("least(n_shingles_a - place_a, n_shingles_b - place_b)", "n_shingles_a", "n_shingles_b"))
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    known = connected_components(edges.union(linked(rest, docs, words, percent)))
+    found = linked(rest, docs, words, percent)
+    for end in ("a", "b"):
+        found = found.join(known.toDF(end, "_head"), end, "left").withColumn(end, F.coalesce("_head", end)).drop("_head")
+    merged = connected_components(found).toDF("component", "merged")
     return (sizes.select("doc_id", "n_shingles").join(known, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+            .withColumn("component", F.coalesce("component", "doc_id")).join(merged, "component", "left")
+            .select("doc_id", "n_shingles", F.coalesce("merged", "component").alias("component_id")))
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

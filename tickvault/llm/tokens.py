@@ -22,6 +22,9 @@ _SPACE = r"\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 #: The pattern above never joins text across white space, except for one
 #: leading blank, so these pieces can be encoded one by one.
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: A token of the vocabulary that is not made of ranked pieces: wherever a text
+#: holds it, it is one id, and what lies between is encoded on its own.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 #: Pieces remembered per Python worker, and the longest one worth it.
 _REMEMBERED, _LONGEST = 300_000, 40
 
@@ -52,7 +55,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, _PIECE.findall(text or "")))
+        parts = (text or "").split(END_OF_TEXT)
+        return END_OF_TEXT_ID.to_bytes(4, "little").join(b"".join(map(self.__getitem__, _PIECE.findall(p))) for p in parts)
 
 
 @functools.lru_cache(maxsize=2)
