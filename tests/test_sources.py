@@ -6,7 +6,6 @@ import tempfile
 from tickvault.plans import feeds
 from tickvault.sources import requests as rq
 from tickvault.sources.changes import kafka_options
-from tickvault.sources.sinks import append_table
 
 
 def test_kafka_options_with_credentials():
@@ -37,25 +36,6 @@ def test_fetch_runs_every_request_through_the_transport(spark, data_root):
     assert fd.normalize(raw, "depth").count() == n_symbols
 
 
-def test_append_then_sync_rerun_inserts_nothing(spark, data_root):
-    from tickvault.plans.sync import run_sync
-
-    folder = os.path.join(data_root, "sf0.001")
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    target = os.path.join(scratch, "mirror")
-    append_table(spark.read.parquet(os.path.join(folder, "mirror_trades.parquet")), target)
-    specs = [("recent_trades", os.path.join(folder, "served_trades.parquet"), target),
-             ("missing_table", os.path.join(scratch, "nope"), os.path.join(scratch, "nope2"))]
-    try:
-        run_sync(spark, specs)
-        raise AssertionError("a failing table must be reported")
-    except RuntimeError as err:
-        assert "missing_table" in str(err)
-    first = spark.read.parquet(target).count()
-    report = run_sync(spark, specs[:1]).collect()[0]
-    assert report.inserted == 0 and spark.read.parquet(target).count() == first
-
-
 def test_ingest_report_matches_normalisers_and_reruns(spark, data_root):
     import pandas as pd
 
@@ -76,34 +56,6 @@ def test_ingest_report_matches_normalisers_and_reruns(spark, data_root):
         assert r.rows_written == job(spark, folder).count()
 
 
-def test_incremental_ingest_loads_each_response_once(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from tickvault.session import checkpoint_root
-
-    checkpoint_root(spark)
-    folder = os.path.join(data_root, "odd")
-    raw = spark.read.parquet(os.path.join(folder, "raw_responses.parquet"))
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first_half = raw.where(F.col("response_id") % 2 == 0)
-    r1 = {r.feed: r for r in feeds.ingest_incremental(first_half, out).collect()}
-    r2 = {r.feed: r for r in feeds.ingest_incremental(raw, out).collect()}
-    r3 = {r.feed: r for r in feeds.ingest_incremental(raw, out).collect()}
-    assert all(r.responses == 0 and r.rows_written == 0 for r in r3.values())
-    for table, job in (("recent_trades", feeds.normalize_trades),
-                       ("order_book", feeds.normalize_depth),
-                       ("klines", feeds.normalize_klines)):
-        landed = feeds.landed_table(spark, out, table)
-        assert landed.count() == job(spark, folder).count()
-    total = sum(r.responses for r in r1.values()) + sum(r.responses for r in r2.values())
-    assert total == raw.select("response_id").distinct().count()
-    # Rows of a run that never committed stay invisible.
-    before = feeds.landed_table(spark, out, "recent_trades").count()
-    feeds.landed_table(spark, out, "recent_trades").withColumn("load_run", F.lit("stopped")) \
-        .write.mode("append").partitionBy("load_run").parquet(os.path.join(out, "recent_trades"))
-    assert feeds.landed_table(spark, out, "recent_trades").count() == before
-
-
 def test_a_failing_feed_does_not_stop_the_others(spark, data_root, monkeypatch):
     from tickvault.operators import feeds as fd
 

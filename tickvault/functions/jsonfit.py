@@ -20,9 +20,17 @@ from pyspark.sql import functions as F
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+#: Follows the text when it is parsed, to tell whether the text ended there.
+_END = "\u241e"
+
+
 def parse_variant(text: Column) -> Column:
-    """Variant of the JSON text; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of the JSON text; null when the text is not exactly one valid JSON
+    value. The parser stops after the first value, so the text is wrapped in a list
+    with a mark behind it: the list has two elements only if nothing else follows."""
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    marked = F.try_variant_get(both, "$[1]", "string").eqNullSafe(F.lit(_END))
+    return F.when(marked & F.variant_get(both, "$[2]", "variant").isNull(), F.variant_get(both, "$[0]", "variant"))
 
 
 def json_type(v: Column, path: str) -> Column:

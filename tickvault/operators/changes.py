@@ -55,9 +55,11 @@ def topic_messages(messages: DataFrame, table: str,
 
 def decode_envelopes(messages: DataFrame, spec: schemas.TableSpec,
                      keep_metadata_text: bool = False) -> DataFrame:
-    """Add ``env``: the value parsed against the table's envelope type."""
-    env = F.from_json(message_text(F.col("value")),
-                      spec.envelope_type(keep_metadata_text), {"allowNonNumericNumbers": "false"})
+    """Add ``env``: the value parsed against the table's envelope type, or null if
+    it is not exactly one JSON object."""
+    text = message_text(F.col("value"))
+    env = F.when(is_object(parse_variant(text)), F.from_json(
+        text, spec.envelope_type(keep_metadata_text), {"allowNonNumericNumbers": "false"}))
     return with_columns_once(messages, {"env": env})
 
 
@@ -260,8 +262,8 @@ def latest_events(events: DataFrame) -> DataFrame:
     """
     order = event_order_key(F.col("ts_ms"), F.col("offset"))
     return (events.groupBy("id")
-            .agg(F.max_by(F.struct("op", "ts_ms", "after"), order).alias("w"))
-            .select("id", "w.op", "w.ts_ms", "w.after"))
+            .agg(F.max_by(F.struct("offset", "op", "ts_ms", "after"), order).alias("w"))
+            .select("id", "w.*"))
 
 
 def apply_changes(messages: DataFrame, spec: schemas.TableSpec = schemas.RECENT_TRADES,
@@ -276,9 +278,34 @@ def apply_changes(messages: DataFrame, spec: schemas.TableSpec = schemas.RECENT_
     events = change_events(messages, spec, prefix)
     if cutoff_ms is not None:
         events = events.where(F.col("ts_ms") <= F.lit(cutoff_ms))
-    won = latest_events(events).where(F.col("op") != "d")
+    return event_rows(latest_events(events), spec)
+
+
+def event_rows(latest: DataFrame, spec: schemas.TableSpec) -> DataFrame:
+    """The table that the latest event of every key describes."""
     fields = [n for n in spec.image_names if n != "id"]
-    return won.select("id", *[F.col(f"after.{n}").alias(n) for n in fields], "op", "ts_ms")
+    return latest.where(F.col("op") != "d").select("id", *[F.col(f"after.{n}").alias(n) for n in fields], "op", "ts_ms")
+
+
+def served_events(events: DataFrame) -> DataFrame:
+    """The events of ``change_events`` that a serving table fed by inserts alone
+    holds: the latest insert per key."""
+    return latest_events(events.where((F.col("op") == "c") & F.col("after.id").isNotNull()))
+
+
+def insert_messages(rows: DataFrame, spec: schemas.TableSpec, ts_ms: Column | None = None,
+                    prefix: str = schemas.DEFAULT_TOPIC_PREFIX) -> DataFrame:
+    """The change messages that inserting ``rows`` (``id`` and the table's columns)
+    causes at the source."""
+    kinds = dict(rows.dtypes)
+    image = F.struct(*[(F.unix_millis(name) if kinds[name] == "timestamp" else F.col(name)).alias(name)
+                       for name in spec.image_names])
+    now = F.unix_millis(F.current_timestamp()) if ts_ms is None else ts_ms
+    value = F.struct(image.alias("after"), F.struct(F.lit(spec.name).alias("table")).alias("source"),
+                     F.lit("c").alias("op"), now.alias("ts_ms"))
+    return rows.select(F.lit(schemas.topic_for(spec.name, prefix)).alias("topic"), F.lit(0).alias("partition"),
+                       F.col("id").alias("offset"), F.to_json(F.struct("id")).cast("binary").alias("key"),
+                       F.to_json(value).cast("binary").alias("value"), F.timestamp_millis(now).alias("timestamp"))
 
 
 def capture_changes(old: DataFrame, new: DataFrame, key: str, image: list[str],

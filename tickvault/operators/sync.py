@@ -12,32 +12,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _source_order(key: str):
-    """Within a key, rows are ordered by ``ts_ms`` then ``trade_id``, nulls last."""
-    return Window.partitionBy(key).orderBy(F.col("ts_ms").asc_nulls_last(),
-                                           F.col("trade_id").asc_nulls_last())
+def _source_order(source: DataFrame, key: str):
+    """Within a key, rows are ordered by ``ts_ms`` then ``trade_id`` (if they have
+    one), nulls last."""
+    order = [F.col(c).asc_nulls_last() for c in ("ts_ms", "trade_id") if c in source.columns]
+    return Window.partitionBy(key).orderBy(*order)
 
 
 def split_rejects(source: DataFrame, key: str = "id") -> DataFrame:
     """Every source row with ``valid`` and a ``reason``: ``null_key`` or
     ``duplicate_key`` (every row of a key after the first)."""
-    d = source.withColumn("_rn", F.row_number().over(_source_order(key)))
+    return _with_reason(source, key).select(key, "trade_id", "ts_ms", F.col("reason").isNull().alias("valid"), "reason")
+
+
+def _with_reason(source: DataFrame, key: str) -> DataFrame:
+    d = source.withColumn("_rn", F.row_number().over(_source_order(source, key)))
     reason = (F.when(F.col(key).isNull(), F.lit("null_key"))
               .when(F.col("_rn") > 1, F.lit("duplicate_key")))
-    return d.select(key, "trade_id", "ts_ms", reason.isNull().alias("valid"),
-                    reason.alias("reason"))
+    return d.withColumn("reason", reason).drop("_rn")
+
+
+def rejected_rows(source: DataFrame, key: str = "id") -> DataFrame:
+    """Source rows that are never copied, whole, with the reason."""
+    return _with_reason(source, key).where(F.col("reason").isNotNull())
 
 
 def first_per_key(source: DataFrame, key: str = "id") -> DataFrame:
     """Source rows with a key, one per key: smallest ``ts_ms``, then ``trade_id``."""
     d = source.where(F.col(key).isNotNull())
-    return (d.withColumn("_rn", F.row_number().over(_source_order(key)))
+    return (d.withColumn("_rn", F.row_number().over(_source_order(d, key)))
             .where("_rn = 1").drop("_rn"))
 
 
 def insert_absent(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
-    """Source rows (one per key) whose key the target lacks."""
-    return first_per_key(source, key).join(target.select(key), key, "left_anti")
+    """Source rows (one per key) whose key the target lacks. Only those are sorted."""
+    return first_per_key(source.join(target.select(key), key, "left_anti").select(*source.columns), key)
 
 
 def sync_result(source: DataFrame, target: DataFrame, key: str = "id") -> DataFrame:
@@ -55,7 +64,7 @@ def sync_counts(source: DataFrame, target: DataFrame, table_name: str,
     and the four counts are taken together, so ``read = inserted + skipped
     + rejected`` by construction.
     """
-    checked = source.withColumn("_rn", F.row_number().over(_source_order(key)))
+    checked = source.withColumn("_rn", F.row_number().over(_source_order(source, key)))
     valid = F.col(key).isNotNull() & (F.col("_rn") == 1)
     present = target.select(key).where(F.col(key).isNotNull()).distinct() \
         .withColumn("_present", F.lit(True))

@@ -8,15 +8,21 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickvault.operators import feeds as fd
+from tickvault.plans.tasks import for_each
 from tickvault.session import checkpoint_root, job_dir
 from tickvault.sources import requests as rq
 from tickvault.sources.sinks import write_new_table
+from tickvault.sources.stores import RunTables
 from tickvault.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+#: What had landed by then is the first of two loads (UTC).
+FIRST_LOAD = "2026-03-06 00:00:00"
+_LOADED = StructType().add("response_id", "long")
 _RAW = ("response_id", "feed", "symbol", "status", "body", "fetched_at")
 
 
@@ -121,85 +127,61 @@ def ingest(raw: DataFrame, out_dir: str) -> DataFrame:
                 "rows_rejected bigint")
 
 
-def _committed_runs(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Ledger rows ``(load_run, response_id)`` of runs that finished."""
-    ledger = os.path.join(out_dir, "_loads")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    return spark.read.parquet(ledger)
-
-
-def ingest_incremental(raw: DataFrame, out_dir: str, run: str | None = None) -> DataFrame:
+def ingest_incremental(raw: DataFrame, tables: RunTables, run: str, target=None) -> list[dict]:
     """Load only responses that no finished run has loaded yet.
 
-    Each run writes its rows into ``load_run=<run>`` partitions of the five
-    feed tables and of the rejects, then commits by writing its ledger of
-    loaded response ids last. Readers (``landed_table``) see committed runs
-    only, so a run that stopped part-way stays invisible and its responses
-    are loaded by the next run; nothing is deleted and no response is
-    loaded twice. Returns the per-feed report of this run.
-    """
-    spark = raw.sparkSession
-    checkpoint_root(spark)
-    run = run or uuid.uuid4().hex
-    done = _committed_runs(spark, out_dir)
-    new = fd.distinct_responses(raw)
-    if done is not None:
-        new = new.join(done.select("response_id"), "response_id", "left_anti")
-    new = new.checkpoint(eager=True)
-    report, errors = [], []
-    for feed in fd.FEED_ORDER:
+    The five feed tables are kept in ``tables``, each row under a new unique id, with
+    failed responses in ``failed_<feed>`` and elements that cannot be typed in
+    ``rejected_<feed>``. A feed's rows and the list of its loaded responses count
+    together, so a run that stopped part-way is completed by repeating it, or by
+    the next one. ``target``, for example the tables of a relational database, gets
+    a copy of the run's rows. A feed that fails does not stop the others.
+
+    Returns, per feed, responses, failed, rows_added and rows_rejected of this run,
+    and the error if there was one."""
+    def load(feed: str) -> dict:
         table = fd.FEED_TABLE[feed]
-        rows = Observation(f"{feed}_rows_{run}")
-        rejects = Observation(f"{feed}_rejects_{run}")
-        elements = None
-        try:
+        if not tables.entries(f"responses_{feed}", run):
+            new = fd.distinct_responses(raw.where(F.col("feed") == feed))
+            new = new.join(tables.read(f"responses_{feed}", _LOADED).select("response_id"), "response_id", "left_anti").persist()
             elements = fd.ELEMENTS[feed](new, distinct=True).persist()
-            good = (elements.where(F.col("reason").isNull())
-                    .select(*fd.FEED_COLUMNS[feed]).withColumn("load_run", F.lit(run)))
-            good.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("append") \
-                .partitionBy("load_run").parquet(os.path.join(out_dir, table))
-            bad = (elements.where(F.col("reason").isNotNull())
-                   .select(F.lit(feed).alias("feed"), "response_id", "reason", "element")
-                   .withColumn("load_run", F.lit(run)))
-            bad.observe(rejects, F.count(F.lit(1)).alias("n")).write.mode("append") \
-                .partitionBy("load_run").parquet(os.path.join(out_dir, "rejected", feed))
-            n_rows, n_rejects = rows.get["n"], rejects.get["n"]
-        except Exception as err:  # one feed's failure must not stop the next
-            log.error("loading %s failed: %s", feed, err)
-            errors.append((feed, err))
-            n_rows = n_rejects = 0
-        finally:
-            if elements is not None:
+            try:
+                good = elements.where(F.col("reason").isNull()).select(*fd.FEED_COLUMNS[feed])
+                tables.commit(run, {
+                    table: tables.numbered(good, table),
+                    f"rejected_{feed}": elements.where(F.col("reason").isNotNull()).select("response_id", "reason", "element"),
+                    f"failed_{feed}": fd.split_responses(new)[1],
+                    f"responses_{feed}": new.select("response_id")})
+            finally:
                 elements.unpersist()
-        report.append((feed, n_rows, n_rejects))
-    if errors:
-        raise RuntimeError(f"feeds failed to load: {[f for f, _ in errors]}") from errors[0][1]
-    # Commit: the ledger of this run's responses is written last.
-    (new.select(F.lit(run).alias("load_run"), "response_id", "feed", "status")
-     .write.mode("append").parquet(os.path.join(out_dir, "_loads")))
-    counts = new.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count(F.when(~F.col("status").eqNullSafe(200), 1)).alias("failed"))
-    rep = spark.createDataFrame(report, "feed string, rows_written bigint, rows_rejected bigint")
-    return (rep.join(counts, "feed", "left")
-            .select("feed", F.coalesce("responses", F.lit(0)).alias("responses"),
-                    F.coalesce("failed", F.lit(0)).alias("failed"),
-                    "rows_written", "rows_rejected"))
-
-
-def landed_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """A feed table written by ``ingest_incremental``: rows of committed
-    runs only, in the table's columns."""
-    feed = {v: k for k, v in fd.FEED_TABLE.items()}[table]
-    rows = spark.read.parquet(os.path.join(out_dir, table))
-    done = _committed_runs(spark, out_dir)
-    if done is None:
-        return rows.where(F.lit(False)).select(*fd.FEED_COLUMNS[feed])
-    runs = done.select("load_run").distinct()
-    return rows.join(runs, "load_run", "left_semi").select(*fd.FEED_COLUMNS[feed])
+                new.unpersist()
+        if target is not None:
+            target.append(tables.read(table, run=run), table, run)
+        counted = {"responses": f"responses_{feed}", "failed": f"failed_{feed}", "rows_added": table,
+                   "rows_rejected": f"rejected_{feed}"}
+        return {name: tables.entries(t, run)[0].rows for name, t in counted.items()}
+
+    return [{"feed": feed, **report} for feed, report in zip(fd.FEED_ORDER, for_each(fd.FEED_ORDER, load))]
+
+
+def fetched_before(raw: DataFrame, cutoff: str | None) -> DataFrame:
+    """Responses fetched before ``cutoff`` (UTC), or all."""
+    return raw if cutoff is None else raw.where(F.unix_micros("fetched_at") < F.unix_micros(F.lit(f"{cutoff}Z").cast("timestamp")))
+
+
+def incremental_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What two incremental loads add and reject per feed: one of the responses that
+    had landed by ``FIRST_LOAD``, and one of all."""
+    raw = _raw(spark, tables_dir)
+    tables = RunTables(spark, job_dir(spark, "ingest_incremental", uuid.uuid4().hex))
+    columns = "run int, feed string, responses long, failed long, rows_added long, rows_rejected long"
+    rows = []
+    for run, cutoff in ((1, FIRST_LOAD), (2, None)):
+        for report in ingest_incremental(fetched_before(raw, cutoff), tables, str(run)):
+            if report["error"]:
+                raise RuntimeError(f"{report['feed']}: {report['error']}")
+            rows.append((run, *(report[c.split()[0]] for c in columns.split(", ")[1:])))
+    return spark.createDataFrame(rows, columns)
 
 
 def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import logging
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault import schemas
 from tickvault.operators import sync as sy
-from tickvault.sources.sinks import append_table
+from tickvault.plans.tasks import for_each
+from tickvault.session import job_dir
+from tickvault.sources.stores import RunTables
 from tickvault.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 SERVING_COLUMNS = schemas.RECENT_TRADES.serving_type().fieldNames()
 
 
@@ -40,46 +41,53 @@ def sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "recent_trades")
 
 
+def run_sync(source: Callable[[str], DataFrame], tables: Iterable[str], mirrors, rejects: RunTables, run: str,
+             newer_only: bool = False, key: str = "id") -> list[dict]:
+    """Copy rows of each table ``source(name)`` to ``mirrors`` where the mirror lacks
+    their key.
+
+    ``mirrors`` are ``RunTables`` or ``OutsideTables``, such as those of a relational
+    database. Rows that are never copied go to ``rejects`` with the reason. With
+    ``newer_only``, just rows above the mirror's largest ``ts_ms`` are looked at. A
+    run that stopped is completed by repeating it under its name; a table that
+    fails does not stop the others. Returns, per table, rows read, inserted,
+    skipped and rejected, and the error if there was one."""
+    def sync(name: str) -> dict:
+        rows = source(name)
+        mirror = mirrors.read(name, rows.schema)
+        counts = sy.sync_counts(rows, mirror, name, key).first().asDict()
+        absent = sy.incremental_rows if newer_only else sy.insert_absent
+        rejects.append(sy.rejected_rows(rows, key), f"{name}_rejects", run)
+        counts["inserted"] = mirrors.append(absent(rows, mirror, key).select(*rows.columns), name, run)
+        counts["skipped"] = counts["read"] - counts["inserted"] - counts["rejected"]
+        return counts
+
+    tables = list(tables)
+    return [{"table_name": name, **report} for name, report in zip(tables, for_each(tables, sync))]
+
+
+def _synced(spark: SparkSession, tables_dir: str, job: str, **options) -> RunTables:
+    """The given mirror with one more run of the trades sync, stored in a new folder."""
+    mirrors = RunTables(spark, job_dir(spark, job, uuid.uuid4().hex), {"recent_trades": _mirror(spark, tables_dir)})
+    report, = run_sync(lambda name: _served(spark, tables_dir), ["recent_trades"], mirrors, mirrors, "sync", **options)
+    if report["error"]:
+        raise RuntimeError(report["error"])
+    return mirrors
+
+
 def sync_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The mirror after an insert-if-absent sync from the serving table."""
-    return sy.sync_result(_served(spark, tables_dir), _mirror(spark, tables_dir))
+    """The mirror after an insert-if-absent sync from the serving table. Inserted
+    and rejected rows are stored under the session's checkpoint folder."""
+    return _synced(spark, tables_dir, "sync_tables").read("recent_trades")
 
 
 def incremental_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Serving rows newer than the mirror's high-water mark and absent from it."""
-    return sy.incremental_rows(_served(spark, tables_dir), _mirror(spark, tables_dir))
+    """The rows that a sync appends to the mirror when it only looks at those above
+    the mirror's high-water mark."""
+    return _synced(spark, tables_dir, "incremental_sync", newer_only=True).read("recent_trades", run="sync")
 
 
 def mirror_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids per drift status between the serving table and its mirror."""
     image = [c for c in schemas.RECENT_TRADES.image_names if c != "id"]
     return sy.mirror_drift(_served(spark, tables_dir), _mirror(spark, tables_dir), image)
-
-
-def run_sync(spark: SparkSession, specs: list[tuple[str, str, str]], key: str = "id",
-             fmt: str = "parquet") -> DataFrame:
-    """Sync several tables: for each ``(table_name, source_path, target_path)``
-    append the absent source rows to the target and count the outcome.
-
-    Counts are taken before the append so that they describe this run; a
-    failing table is reported and does not stop the others. A rerun inserts
-    nothing, because the target then holds every key.
-    """
-    rows, errors = [], []
-    for name, source_path, target_path in specs:
-        try:
-            source = spark.read.format(fmt).load(source_path)
-            target = spark.read.format(fmt).load(target_path)
-            counts = sy.sync_counts(source, target, name, key).collect()[0]
-            inserts = sy.insert_absent(source, target, key).select(*target.columns)
-            # Cut the lineage to the target before appending to it.
-            inserts = inserts.checkpoint(eager=True)
-            append_table(inserts, target_path, fmt)
-            rows.append(tuple(counts))
-        except Exception as err:  # one table's failure must not stop the next
-            log.error("sync of %s failed: %s", name, err)
-            errors.append(name)
-    if errors:
-        raise RuntimeError(f"tables failed to sync: {errors}")
-    return spark.createDataFrame(
-        rows, "table_name string, read bigint, inserted bigint, skipped bigint, rejected bigint")
