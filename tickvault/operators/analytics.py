@@ -297,7 +297,7 @@ def quote_asset_volume(trades: DataFrame, symbols: DataFrame) -> DataFrame:
     t = tr.priced_trades(trades).join(symbols.select("symbol", "quote_asset"), "symbol")
     t = t.withColumn("day", utc_day(F.col("time")))
     g = t.rollup("quote_asset", "day").agg(
-        F.sum(tr.exact_notional(F.col("price"), F.col("qty"))).cast("double").alias("notional"),
+        tr.notional_sum(F.col("price"), F.col("qty")).alias("notional"),
         F.count(F.lit(1)).alias("trades"),
         F.grouping_id().alias("_gid"))
     label = (F.when(F.col("_gid") == 0, F.lit("quote_day"))
@@ -308,20 +308,18 @@ def quote_asset_volume(trades: DataFrame, symbols: DataFrame) -> DataFrame:
 def volume_profile(trades: DataFrame, symbols: DataFrame, ticks: int = 100) -> DataFrame:
     """Per symbol and day: traded quantity per price bucket of ``ticks`` ticks.
 
-    Bucket indices are integral divisions of exact decimals (the doubles'
-    decimal forms), so a price on a bucket edge opens that bucket.
+    Buckets are found on exact decimals (the shortest forms of the doubles, for
+    ticks after rounding to 15 digits), so a price on a bucket edge opens that
+    bucket. Symbols without a positive tick are left out.
     """
-    dec = "decimal(38,18)"
-    t = tr.priced_trades(trades).join(symbols.select("symbol", "tick_size"), "symbol")
-    width = F.col("tick_size").cast(dec) * F.lit(ticks).cast("decimal(38,0)")
-    t = (t.withColumn("_w", width.cast(dec))
-         .withColumn("_idx", F.expr(f"cast(price as {dec}) div _w"))
+    tick = F.format_string("%.14e", "tick_size").try_cast("decimal(28,18)")
+    width = symbols.select("symbol", (tick * F.lit(ticks).cast("decimal(9,0)")).alias("_width")).where("_width > 0")
+    price = F.col("price").cast("decimal(38,18)")
+    t = (tr.priced_trades(trades).join(width, "symbol")
+         .withColumn("_low", price - price % F.col("_width"))
          .withColumn("day", utc_day(F.col("time"))))
-    return (t.groupBy("symbol", "day", "_idx", "_w").agg(
-        F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("trades"))
-        .select("symbol", "day",
-                (F.col("_idx").cast("decimal(38,0)") * F.col("_w")).cast("double").alias("bucket_low"),
-                "volume", "trades"))
+    return (t.groupBy("symbol", "day", "_low").agg(F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("trades"))
+            .select("symbol", "day", F.col("_low").cast("double").alias("bucket_low"), "volume", "trades"))
 
 
 # ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.functions.jsonfit import parse_variant
+from tickvault.functions.jsonfit import is_object, parse_variant
 from tickvault.functions.numeric import is_numeric_text, numeric_text_to_double
 from tickvault.functions.once import with_columns_once
 from tickvault.functions.timeutil import from_epoch_ms
@@ -51,9 +51,21 @@ def _ok_feed(raw: DataFrame, feed: str, distinct: bool = False) -> DataFrame:
     return ok if distinct else distinct_responses(ok)
 
 
-def _json_kind(body: Column) -> Column:
-    """``OBJECT``, ``ARRAY``, another JSON type name, or null for invalid JSON."""
-    return F.regexp_extract(F.schema_of_variant(parse_variant(body)), r"^([A-Z]+)", 1)
+def _parsed(responses: DataFrame, schema: str) -> DataFrame:
+    """``responses`` with the body as ``schema`` (``_b``) and as a variant (``_v``),
+    null unless it is exactly one JSON value."""
+    return with_columns_once(responses, {"_b": F.from_json("body", schema), "_v": parse_variant(F.col("body"))})
+
+
+def _is_list(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
+
+
+def _items(v: Column, path: str, kind: str, texts: Column) -> Column:
+    """The texts of a JSON list's elements, null for those of another JSON type
+    than ``kind``: a string that looks like an object is not one."""
+    elements = F.try_variant_get(v, path, "array<variant>")
+    return F.zip_with(texts, elements, lambda text, e: F.when(F.try_variant_get(e, "$", kind).isNotNull(), text))
 
 
 # Each parser returns (elements, reject condition, reason) over one element
@@ -68,10 +80,8 @@ def _elements_or_marker(valid: Column, elements: Column, marker: Column) -> Colu
 
 def depth_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Order-book levels: one row per ``[price, quantity]`` pair."""
-    body = F.from_json("body", "lastUpdateId bigint, bids array<string>, asks array<string>")
-    d = with_columns_once(_ok_feed(raw, "depth", distinct),
-                          {"_b": body, "_kind": _json_kind(F.col("body"))})
-    valid = F.col("_kind") == "OBJECT"
+    d = _parsed(_ok_feed(raw, "depth", distinct), "lastUpdateId bigint, bids array<string>, asks array<string>")
+    valid = is_object(F.col("_v"))
 
     def side(name: str, levels: Column) -> Column:
         return F.transform(F.coalesce(levels, F.array()), lambda lv: F.struct(
@@ -80,11 +90,11 @@ def depth_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     marker = F.struct(F.lit(None).cast("string").alias("side"),
                       F.lit(None).cast("array<string>").alias("level"),
                       F.lit(True).alias("bad_body"))
-    elements = F.concat(side("bid", F.col("_b.bids")), side("ask", F.col("_b.asks")))
+    elements = F.concat(*[side(name, _items(F.col("_v"), f"$.{name}s", "array<variant>", F.col(f"_b.{name}s")))
+                          for name in ("bid", "ask")])
     lv = d.select("response_id", "symbol", "fetched_at",
                   F.col("_b.lastUpdateId").alias("update_id"),
-                  F.inline(_elements_or_marker(F.coalesce(valid, F.lit(False)),
-                                               elements, marker)))
+                  F.inline(_elements_or_marker(valid, elements, marker)))
     price, qty = F.get(F.col("level"), 0), F.get(F.col("level"), 1)
     reason = (F.when(F.col("bad_body"), F.lit("invalid_body"))
               .when(F.coalesce(F.size("level"), F.lit(0)) < 2, F.lit("short_level"))
@@ -101,11 +111,9 @@ def depth_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
 def trade_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Recent trades: one row per array element."""
     elem = "struct<id: bigint, price: string, qty: string, time: bigint>"
-    d = with_columns_once(_ok_feed(raw, "trades", distinct),
-                          {"_b": F.from_json("body", "array<string>"),
-                           "_kind": _json_kind(F.col("body"))})
-    valid = F.coalesce(F.col("_kind") == "ARRAY", F.lit(False))
-    wrap = F.transform(F.col("_b"), lambda x: F.struct(F.from_json(x, elem).alias("e"),
+    d = _parsed(_ok_feed(raw, "trades", distinct), "array<string>")
+    valid = _is_list(F.col("_v"))
+    wrap = F.transform(_items(F.col("_v"), "$", "struct<>", F.col("_b")), lambda x: F.struct(F.from_json(x, elem).alias("e"),
                                                        F.lit(False).alias("bad_body")))
     marker = F.struct(F.lit(None).cast(elem).alias("e"), F.lit(True).alias("bad_body"))
     e = d.select("response_id", "symbol",
@@ -126,11 +134,9 @@ def trade_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
 
 def kline_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Candlesticks: one row per positional array."""
-    d = with_columns_once(_ok_feed(raw, "klines", distinct),
-                          {"_b": F.from_json("body", "array<string>"),
-                           "_kind": _json_kind(F.col("body"))})
-    valid = F.coalesce(F.col("_kind") == "ARRAY", F.lit(False))
-    wrap = F.transform(F.col("_b"), lambda x: F.struct(F.from_json(x, "array<string>").alias("e"),
+    d = _parsed(_ok_feed(raw, "klines", distinct), "array<string>")
+    valid = _is_list(F.col("_v"))
+    wrap = F.transform(_items(F.col("_v"), "$", "array<variant>", F.col("_b")), lambda x: F.struct(F.from_json(x, "array<string>").alias("e"),
                                                        F.lit(False).alias("bad_body")))
     marker = F.struct(F.lit(None).cast("array<string>").alias("e"),
                       F.lit(True).alias("bad_body"))
@@ -167,14 +173,12 @@ def ticker_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     fields = [n for n, _ in _TICKER_NUMBERS] + ["quoteVolume", "symbol"]
     schema = ", ".join(f"{n} string" for n in fields) + \
         ", openTime bigint, closeTime bigint, firstId bigint, lastId bigint, count bigint"
-    d = with_columns_once(_ok_feed(raw, "ticker", distinct),
-                          {"_b": F.from_json("body", schema),
-                           "_kind": _json_kind(F.col("body"))})
+    d = _parsed(_ok_feed(raw, "ticker", distinct), schema)
     bad = None
     for src, _ in _TICKER_NUMBERS:
         c = F.col(f"_b.{src}").isNotNull() & ~is_numeric_text(F.col(f"_b.{src}"))
         bad = c if bad is None else bad | c
-    reason = (F.when(F.col("_kind") != "OBJECT", F.lit("invalid_body"))
+    reason = (F.when(~is_object(F.col("_v")), F.lit("invalid_body"))
               .when(bad, F.lit("not_numeric")))
     return d.select(
         "response_id", F.col("_b.symbol").alias("symbol"),
@@ -189,10 +193,8 @@ def ticker_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
 
 def price_elements(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Latest prices: one row per response, stamped with the fetch time."""
-    d = with_columns_once(_ok_feed(raw, "price", distinct),
-                          {"_b": F.from_json("body", "price string"),
-                           "_kind": _json_kind(F.col("body"))})
-    reason = (F.when(F.col("_kind") != "OBJECT", F.lit("invalid_body"))
+    d = _parsed(_ok_feed(raw, "price", distinct), "price string")
+    reason = (F.when(~is_object(F.col("_v")), F.lit("invalid_body"))
               .when(~F.coalesce(is_numeric_text(F.col("_b.price")), F.lit(False)),
                     F.lit("not_numeric")))
     return d.select("response_id", "symbol",

@@ -117,16 +117,16 @@ def missing_bars(klines: DataFrame) -> DataFrame:
 
 def filled_bars(klines: DataFrame) -> DataFrame:
     """A gap-free bar series: missing grid bars become flat zero-volume bars
-    at the latest earlier close."""
+    at the latest earlier close. Bars off the grid only lend their close."""
     bars = final_klines(klines).select(*KLINE_COLUMNS)
-    grid = _bar_grid(bars)
+    grid = _bar_grid(bars).withColumn("_grid", F.lit(True))
     present = bars.withColumn("_present", F.lit(True))
     j = (grid.join(present, BAR_KEY, "full_outer")
          .withColumn("filled", F.col("_present").isNull()))
     w = (Window.partitionBy("symbol").orderBy("open_time")
          .rowsBetween(Window.unboundedPreceding, -1))
     prev = F.last(F.when(~F.col("filled"), F.struct("close_price")), ignorenulls=True).over(w)
-    j = j.withColumn("_prev", prev)
+    j = j.withColumn("_prev", prev).where("_grid")
     fill = F.col("_prev.close_price")
     f = F.col("filled")
     return j.select(

@@ -19,8 +19,10 @@ BAR_COLUMNS = ["symbol", "open_time", "open_price", "high_price", "low_price", "
                "volume", "close_time", "num_trades"]
 
 #: Operand type for exact notional sums: prices and quantities carry at most
-#: nine decimals, so products are exact in ``decimal(37,18)``.
+#: nine decimals, so products are exact in ``decimal(37,18)``. Operands from
+#: ``LARGE`` on do not fit it and are taken apart.
 EXACT_OPERAND = "decimal(18,9)"
+LARGE = 1e9
 
 
 def _first_load_aggregates(trades: DataFrame) -> list[Column]:
@@ -55,9 +57,22 @@ def priced_trades(trades: DataFrame, need_qty: bool = True) -> DataFrame:
     return first_loads(trades).where(cond)
 
 
-def exact_notional(price: Column, qty: Column) -> Column:
-    """``price * qty`` as an exact decimal."""
-    return price.cast(EXACT_OPERAND) * qty.cast(EXACT_OPERAND)
+def notional_sum(price: Column, qty: Column) -> Column:
+    """The sum of ``price * qty``, exact and then rounded to double.
+
+    If one of them is large, its whole part and the rest are multiplied on their
+    own. Rows in which both are large, or one has no such decimal, are summed as
+    doubles."""
+    a, b = F.least(price, qty), F.greatest(price, qty)
+    small = a.try_cast(EXACT_OPERAND)
+    whole = b.try_cast("decimal(19,0)")
+    rest = (b.try_cast("decimal(38,9)") - whole).try_cast(EXACT_OPERAND)
+    large = b >= LARGE
+    fine = F.sum(small * F.when(large, rest).otherwise(b.try_cast(EXACT_OPERAND)))
+    coarse = F.sum(F.when(large, small * whole))
+    others = F.sum(F.when(small.isNull() | (large & rest.isNull()), price * qty))
+    exact = F.when(coarse.isNull(), fine.cast("double")).otherwise((fine + coarse).cast("double"))
+    return F.when(others.isNull(), exact).otherwise(others + F.coalesce(exact, F.lit(0.0)))
 
 
 def _order() -> Column:
@@ -124,7 +139,7 @@ def ticker_24h(trades: DataFrame, as_of: str, window_us: int = DAY_US) -> DataFr
         F.min("price").alias("low_price"),
         F.max_by("price", k).alias("last_price"),
         F.sum("qty").alias("volume"),
-        F.sum(exact_notional(F.col("price"), F.col("qty"))).cast("double").alias("quote_volume"),
+        notional_sum(F.col("price"), F.col("qty")).alias("quote_volume"),
         F.first(start).alias("open_time"),
         F.first(end).alias("close_time"),
         F.min("trade_id").alias("first_id"),
