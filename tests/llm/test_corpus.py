@@ -277,6 +277,12 @@ def test_overlapping_domains_reach_their_weights(spark):
     rate, gap = mixing.fit_rates(members, [0.55, 0.45], total=100.0)
     found = members.select((F.col("tokens") * rate * F.get("memberships", F.lit(0))).alias("x")).agg(F.sum("x")).first()[0]
     assert gap < 0.001 and found == pytest.approx(55, abs=0.1)
+    # Where no row may be used less than once, the others are used more. They add a little to the first domain too.
+    members = spark.createDataFrame([(10, [0.99, 0.01])] * 8 + [(10, [0.01, 0.99])] * 2 + [(10, [0.5, 0.5])], "tokens long, memberships array<double>")
+    rate, gap = mixing.fit_rates(members, [0.5, 0.5], least=1.0)
+    rates = [r[0] for r in members.select(rate).collect()]
+    assert gap < 0.01 and min(rates) == 1 and max(rates) > 3
+    members = members.where("memberships[0] between 0.4 and 0.6")
     # No mix of these holds 90 % of the first domain.
     rate, gap = mixing.fit_rates(members, [0.9, 0.1], total=100.0)
     assert gap > 0.2

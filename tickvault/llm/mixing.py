@@ -4,8 +4,7 @@ A naive Bayes classifier, learnt from a labelled table, gives every document a
 probability for each domain. Each document then gets a nonnegative rate (how often
 it is used) such that the expected tokens per domain match the targets: a least
 squares problem solved by projected gradient steps. A step needs only totals per
-domain and pair of domains, so documents never leave the executors; a document's rate is the fold
-of all steps over its own probabilities.
+domain and pair of domains, so documents never leave the executors.
 """
 
 from __future__ import annotations
@@ -75,58 +74,51 @@ def domain_posteriors(docs: DataFrame, table: list[list[float]], domains: list[s
             .drop("_buckets", "_sums", "_odds"))
 
 
-def _rate(steps: list[list[float]], least: float) -> Column:
-    """A document's rate after ``steps``: from 1, never below ``least``."""
-    rate = F.lit(1.0)
-    if steps:
-        history = F.array(*(F.lit(step) for step in steps))
-        dot = lambda step: F.aggregate(F.zip_with(step, "memberships", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        rate = F.aggregate(history, rate, lambda x, step: F.greatest(F.lit(least), x - dot(step)))
-    return rate
-
-
 def fit_rates(members: DataFrame, weights: list[float], total: float | None = None,
               least: float = 0.0, tolerance: float = TOLERANCE) -> tuple[Column, float]:
     """The rate per row of ``members`` (tokens, memberships) that brings the
-    expected tokens of domain k as near as possible to ``weights[k]`` of
-    ``total``, with no rate below ``least``; and the largest gap that is left, as a
-    share of the total. Without a total, it is the smallest for which no domain
-    shrinks. Steps are repeated until the totals match or no step brings them
-    nearer. The table is read once per step, so it should be a written one. A
-    domain without any tokens cannot be reached and is ignored."""
+    expected tokens of domain k to ``weights[k]`` of ``total``, as near to 1 as
+    possible and never below ``least``; and the largest gap that is left, as a share
+    of the total. Without a total, it is the smallest for which no domain shrinks.
+    Steps are repeated until the totals match or no step brings them nearer. The
+    table is read once per step, so it should be a written one. A domain without any
+    tokens cannot be reached and is ignored."""
     n = len(weights)
     belongs = [F.get("memberships", F.lit(k)) for k in range(n)]
 
-    def expected(history):
-        """Tokens per domain, and how they change with a step: the overlap of the
-        domains among rows that can still be used less."""
-        free = F.col("tokens") * (F.col("rate") > least).cast("int")
-        row = members.withColumn("rate", _rate(history, least)).agg(
-            *(F.sum(F.col("tokens") * F.col("rate") * b) for b in belongs),
-            *(F.sum(free * a * b) for a in belongs for b in belongs)).first()
+    def free_rate(pulls):
+        """The rate before it is cut off at the least one: 1, less the pull of each
+        domain that a row belongs to."""
+        return F.lit(1.0) - sum((b * float(p) for b, p in zip(belongs, pulls)), F.lit(0.0))
+
+    def expected(pulls):
+        """Tokens per domain, and how they react to the pulls: the overlap of the
+        domains among rows that are not cut off."""
+        rate = free_rate(pulls)
+        rows = members.select("*", F.greatest(F.lit(least), rate).alias("rate"), (rate >= least).cast("int").alias("free"))
+        row = rows.agg(*(F.sum(F.col("tokens") * F.col("rate") * b) for b in belongs),
+                       *(F.sum(F.col("tokens") * F.col("free") * a * b) for a in belongs for b in belongs)).first()
         values = np.array([x or 0.0 for x in row])
         return values[:n], values[n:].reshape(n, n)
 
     share = np.array(weights) / sum(weights)
-    now, overlap = expected([])
+    pulls, size = np.zeros(n), 1.0
+    now, overlap = expected(pulls)
     used = now > 0
     total = total or max((now[share > 0] / share[share > 0]).tolist(), default=0.0)
 
     def gap(tokens):
         return float(np.abs(tokens - share * total)[used].max(initial=0)) / total if total else 0.0
 
-    history: list[list[float]] = []
-    size = 1.0
     while gap(now) > tolerance and size > 0.01:
-        # Scaled by the overlap, a full step meets the targets unless it is cut off at the least rate.
-        step = np.linalg.lstsq(overlap + np.diag(1e-9 * now + 1e-300), np.where(used, now - share * total, 0), rcond=1e-12)[0]
-        tried = [*history, (size * step).tolist()]
-        then, changed = expected(tried)
+        # A full step meets the targets unless it cuts off more rows.
+        step = np.linalg.lstsq(overlap, np.where(used, now - share * total, 0), rcond=1e-12)[0]
+        then, changed = expected(pulls + size * step)
         if gap(then) < (1 - size / 10) * gap(now):
-            history, now, overlap = tried, then, changed
+            pulls, now, overlap, size = pulls + size * step, then, changed, min(1.0, 2 * size)
         else:
             size /= 2
-    return _rate(history, least), gap(now)
+    return F.greatest(F.lit(least), free_rate(pulls)), gap(now)
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
