@@ -195,4 +195,4 @@ def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _folder_tag(path: str) -> str:
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]
