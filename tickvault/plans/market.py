@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.operators import analytics as an
 from tickvault.operators import asof
+from tickvault.operators import backtest as bt
 from tickvault.operators import book as bk
 from tickvault.operators import klines as kl
 from tickvault.operators import quality as qa
@@ -289,3 +290,8 @@ def liquidity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def book_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Levels added, removed, resized and unchanged against the previous snapshot."""
     return bk.book_changes(_book(spark, tables_dir))
+
+
+def backtest_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moving-average crossovers would have earned on every symbol."""
+    return bt.backtest_crossover(Tables(spark, tables_dir)("klines"))
