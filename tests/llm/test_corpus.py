@@ -191,6 +191,12 @@ def test_vector_links_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].kept) == (0, True) for i, _ in odd)
 
 
+def test_vectors_of_other_lengths_do_not_link(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0, 0.0]), (3, [2.0, 4.0]), (4, [1.0, 2.0, 0.0]), (5, [1.0])]
+    found = vector_links.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(1, 1, 1), (3, 1, 1), (2, 1, 2), (4, 1, 2), (5, 0, 5)}
+
+
 def test_main_text_keeps_the_article_only():
     """A made-up page with every kind of boilerplate."""
     page = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body><nav><a href=x>Home</a></nav>

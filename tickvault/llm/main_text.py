@@ -35,12 +35,13 @@ NEIGHBOUR = 0.5
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
-RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes template svg math".split())
+RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes template svg annotation".split())
 #: Elements that are never a page's main text.
 BOILERPLATE = frozenset("head nav footer aside button select menu dialog object canvas audio video".split())
 #: Elements within a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
-                   "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                   "rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+                   "math semantics mrow mi mn mo ms mtext mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that mark boilerplate.
 MARKS = frozenset(
@@ -48,6 +49,8 @@ MARKS = frozenset(
     "complementary consent contentinfo cookie cookies disqus footer gdpr header hidden masthead menu modal nav navbar "
     "navigation newsletter notice notification pagination popup promo promoted related replies reply respond search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe teaser toolbar widget".split())
+#: Names that begin with one of these are given to what readers wrote.
+READERS = frozenset("comment comments commentlist disqus replies reply respond".split())
 #: Elements that can hold a page's whole content; others are parts of it.
 CONTAINERS = frozenset("html body div article main form center".split())
 #: What an open element's start tag closes when it comes without an end tag.
@@ -60,7 +63,8 @@ CLOSES = {
 SCOPE = frozenset("table td th ul ol dl div article section body html blockquote nav aside footer form header main".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</([a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)"
-                    r"|<([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.S)
+                    # Quotes count after "=" only, and where a value can end: others are stray ones.
+                    r"|<([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')(?=[\s/>]|\Z)|[^>])*)(?:>|\Z)", re.S)
 _MARK = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|[\s"'/])(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？…]")
@@ -72,6 +76,8 @@ class Element(NamedTuple):
     marks: frozenset[str]
     #: Whether a name consists of such words only, or the element is hidden.
     plain: bool
+    #: Whether it is named for what readers wrote.
+    readers: bool
 
 
 class Block(NamedTuple):
@@ -90,7 +96,7 @@ class Block(NamedTuple):
 
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
     marks: set[str] = {"form"} if tag == "form" else set()
-    plain = False
+    plain = readers = False
     if attributes and tag not in ("html", "body"):
         for m in _MARK.finditer(attributes):
             for name in m[1].lower().strip("\"'").split():
@@ -98,10 +104,11 @@ def _element(tag: str, attributes: str, in_article: bool) -> Element:
                 found = words & MARKS - ({"header"} if in_article else set())
                 marks |= found
                 plain |= bool(found) and found == words
+                readers |= re.split(r"[^a-z]+", name)[0] in READERS
         if _HIDDEN.search(attributes):
             marks.add("hidden")
             plain = True
-    return Element(tag, frozenset(marks), plain)
+    return Element(tag, frozenset(marks), plain, readers)
 
 
 def text_blocks(page: str) -> tuple[list[Block], list[Element]]:
@@ -189,7 +196,9 @@ def text_blocks(page: str) -> tuple[list[Block], list[Element]]:
 def _without_marked(blocks: list[Block], elements: list[Element]) -> list[Block]:
     """``blocks`` outside the elements that their names mark as boilerplate. A
     mark does not count on an element that holds the article or most of the
-    page's text, nor a word whose elements hold most of it together."""
+    page's text, nor a word whose elements hold most of it together. What readers
+    wrote goes however long it is, unless the page has nothing else."""
+    blocks = [b for b in blocks if not any(elements[i].readers for i in b.within)] or blocks
     suspects = {i for b in blocks for i in b.within if elements[i].marks and elements[i].tag not in INLINE | {"article", "main"}}
     if not suspects:
         return blocks
@@ -280,6 +289,14 @@ def main_text(page: str | None, threshold: float = THRESHOLD) -> str:
         parent, _, tag = blocks[i].path.rpartition("/")
         if tag in HEADINGS and kept[i + 1] and blocks[i + 1].path.startswith(parent):
             kept[i] = True
+    # So do lists of links between two parts of it.
+    last = None
+    for i in [i for i, k in enumerate(kept) if k]:
+        if last is not None and i - last > 1:
+            parent = blocks[last].path.rpartition("/")[0]
+            if parent == blocks[i].path.rpartition("/")[0] and all(b.path.startswith(parent) for b in blocks[last + 1:i]):
+                kept[last + 1:i] = [True] * (i - last - 1)
+        last = i
     return "\n".join(b.text for b, k in zip(blocks, kept) if k)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import pickle
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -170,9 +171,10 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64) if len(column) else np.empty((0, 1))
 
 
-def _blocks(vectors: DataFrame) -> DataFrame:
-    """(block, size, tree, center, radius): the vectors in blocks of bounded size,
-    each with its cover tree."""
+def _blocks(vectors: DataFrame, length: int) -> DataFrame:
+    """(block, tree, center, radius): the vectors of one length in blocks of bounded
+    size, each with its cover tree."""
+    vectors = vectors.where(F.size("embedding") == length)
     n = vectors.count()
     pivots = _matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("embedding")
                      .limit(max(1, min(PIVOTS, n // BLOCK))).toArrow().column(0))
@@ -194,7 +196,7 @@ def _blocks(vectors: DataFrame) -> DataFrame:
         tree = CoverTree(x)
         ids = table.column("vec_id").to_numpy()[tree.order]
         x = x[tree.order].astype(np.float32 if kind == "array<float>" else np.float64)
-        return pa.table({"block": [f"{key[0].as_py()}.{key[1].as_py()}"], "tree": [pickle.dumps((ids, x, tree))],
+        return pa.table({"block": [f"{length}.{key[0].as_py()}.{key[1].as_py()}"], "tree": [pickle.dumps((ids, x, tree))],
                          "center": [unit(x[:1])[0].tolist()], "radius": [float(tree.radius[0])]})
 
     return written(cells.join(needed, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
@@ -208,11 +210,14 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     links) and kept (whether that is itself).
 
     Null and zero vectors, and those with null or non-finite components, link
-    with nothing. Vectors must have one length. Rows that repeat a vec_id share
-    the links of all of them."""
-    blocks = _blocks(_valid_vectors(vectors))
+    with nothing. Vectors link with those of their own length only; there should be
+    few different lengths. Rows that repeat a vec_id share the links of all of them."""
+    valid = _valid_vectors(vectors)
+    lengths = [r[0] for r in valid.select(F.size("embedding")).distinct().collect()]
+    blocks = reduce(DataFrame.union, [_blocks(valid, n) for n in lengths or [0]])
     reach = math.sqrt(2 - 2 * cosine)
-    # Number the blocks, and let each meet those from its own number on.
+    # Number the blocks, and let each meet those from its own number on. The centres
+    # of different lengths have no product, and are dropped with the distant ones.
     sketch = written(blocks.selectExpr("row_number() over (order by block) as k", "count(*) over () as n", "block", "center", "radius"))
     other = sketch.selectExpr("k as j", "block as other", "center as center_b", "radius as radius_b")
     dot = F.aggregate(F.zip_with("center", "center_b", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
