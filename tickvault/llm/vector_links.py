@@ -216,13 +216,13 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     lengths = [r[0] for r in valid.select(F.size("embedding")).distinct().collect()]
     blocks = reduce(DataFrame.union, [_blocks(valid, n) for n in lengths or [0]])
     reach = math.sqrt(2 - 2 * cosine)
-    # Number the blocks, and let each meet those from its own number on. The centres
-    # of different lengths have no product, and are dropped with the distant ones.
+    # Number the blocks, and let each meet those from its own number on.
     sketch = written(blocks.selectExpr("row_number() over (order by block) as k", "count(*) over () as n", "block", "center", "radius"))
     other = sketch.selectExpr("k as j", "block as other", "center as center_b", "radius as radius_b")
     dot = F.aggregate(F.zip_with("center", "center_b", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
     apart = F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * dot))
     pairs = (sketch.withColumn("j", F.explode(F.sequence("k", F.col("n").cast("int")))).join(other, "j")
+             .where(F.size("center") == F.size("center_b"))
              .where(apart <= F.col("radius") + F.col("radius_b") + reach + _ROUNDING).select("block", "other"))
     sides = pairs.select(F.explode(F.array_distinct(F.array("block", "other"))).alias("side"), "block", "other")
 
