@@ -90,3 +90,23 @@ def ewma_forecast(lam: float):
             "last_realized_vol": [float(np.sqrt(pdf["rv2"].iloc[-1]))],
             "forecast_vol": [float(np.sqrt(var))]})
     return run
+
+
+def weights_of_days(n: int, caution: float):
+    """Per day: ridge weights of ``n`` features, fitted to the sums of products of all
+    earlier days. ``sums`` lists, feature by feature, its products with itself, with the
+    features after it and with the target."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        products, target = np.eye(n) * caution, np.zeros(n)
+        weights = []
+        for sums in pdf["sums"]:
+            weights.append(np.linalg.solve(products, target))
+            rest = list(sums)
+            for i in range(n):
+                row, rest = rest[:n - i], rest[n - i:]
+                products[i, i:] += row
+                products[i + 1:, i] += row[1:]
+                target[i] += rest.pop(0)
+        return pd.DataFrame({"day": pdf["day"], "weights": weights})
+    return run

@@ -12,6 +12,7 @@ from tickvault.operators import analytics as an
 from tickvault.operators import asof
 from tickvault.operators import backtest as bt
 from tickvault.operators import book as bk
+from tickvault.operators import forecast as fc
 from tickvault.operators import klines as kl
 from tickvault.operators import quality as qa
 from tickvault.operators import trades as tr
@@ -19,6 +20,8 @@ from tickvault.sources.tables import Tables
 
 #: Instant at which the point-in-time summaries are taken (2026-03-09 00:00 UTC).
 AS_OF = "2026-03-09 00:00:00+00:00"
+#: Bars from here on are forecast; those before it only teach.
+FORECAST_SINCE = "2026-03-07 00:00:00+00:00"
 
 TRADE_COLS = ("id", "symbol", "trade_id", "price", "qty", "time")
 BOOK_COLS = ("id", "update_id", "symbol", "side", "price", "quantity", "captured_at")
@@ -295,3 +298,14 @@ def book_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backtest_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What moving-average crossovers would have earned on every symbol."""
     return bt.backtest_crossover(Tables(spark, tables_dir)("klines"))
+
+
+def direction_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each symbol's next close is higher, learned from earlier bars only."""
+    return fc.direction_forecast(Tables(spark, tables_dir)("klines", "id", "symbol", "open_time", "close_price"),
+                                 FORECAST_SINCE)
+
+
+def direction_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily error of the direction forecasts beside that of always saying one half."""
+    return fc.forecast_errors(direction_forecast(spark, tables_dir))
