@@ -37,13 +37,14 @@ _PARTS = 32
 _BITS = 1 << 25
 #: Longer lists count as this long.
 _MOST = 32767
-#: Shingles are 48-bit hashes: two sets of 1,000 collide once in 10^8 pairs.
-_MASK = np.uint64((1 << 48) - 1)
+#: Inverted lists are named by the low 48 bits of a shingle. Shingles that share them
+#: only share a list: sets are counted and compared by all 64 bits.
+_LIST = (1 << 48) - 1
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_hashes(text: str | None, words: int = WORDS) -> np.ndarray:
-    """The sorted distinct shingles of a text, as 48-bit hashes. Words are runs
+    """The sorted distinct shingles of a text, as 64-bit hashes. Words are runs
     of anything but ASCII white space, with A-Z lower-cased. A text with fewer
     words is one shingle; one without words has none."""
     tokens = (text or "").encode("utf-8", "surrogatepass").lower().split()
@@ -56,7 +57,7 @@ def shingle_hashes(text: str | None, words: int = WORDS) -> np.ndarray:
     for i in range(size):
         out = (out ^ h[i:i + n]) * _BASE
         out ^= out >> np.uint64(29)
-    return np.unique(out & _MASK).astype(np.int64)
+    return np.unique(out.view(np.int64))
 
 
 def measured(docs: DataFrame, words: int = WORDS) -> DataFrame:
@@ -73,19 +74,20 @@ def measured(docs: DataFrame, words: int = WORDS) -> DataFrame:
                 shingles = shingle_hashes(text, words)
                 np.add.at(total, shingles & (SLOTS - 1), 1)
                 size.append(len(shingles))
-                digest.append(xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63))
+                digest.append(xxhash.xxh3_128_digest(shingles.tobytes()))
             n = len(size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(digest, pa.int64()),
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(digest, pa.binary()),
                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names)
         if total.any():
             counts = np.split(np.minimum(total, _MOST).astype(np.int16), _PARTS)
             yield pa.RecordBatch.from_arrays(
-                [*(pa.nulls(_PARTS, pa.int64()) for _ in range(3)), pa.array(range(_PARTS), pa.int32()),
+                [pa.nulls(_PARTS, pa.int64()), pa.nulls(_PARTS, pa.int64()), pa.nulls(_PARTS, pa.binary()),
+                 pa.array(range(_PARTS), pa.int32()),
                  pa.array([c.tobytes() for c in counts])], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        measure, "doc_id long, n_shingles long, digest long, part int, counts binary")
+        measure, "doc_id long, n_shingles long, digest binary, part int, counts binary")
 
 
 def _slot_counts(measures: DataFrame) -> np.ndarray:
@@ -117,8 +119,9 @@ def short_lists(docs: DataFrame, slot_counts: np.ndarray, words: int = WORDS, pe
                 for text in part.column(1).to_pylist():
                     shingles = shingle_hashes(text, words)
                     keep = len(shingles) + 1 - -(-percent * len(shingles) // 100) if len(shingles) else 0
-                    order = counts.value[shingles & (SLOTS - 1)] << 48 | shingles
-                    found.append(shingles[np.argsort(order)[:keep]])
+                    lists = shingles & _LIST
+                    order = np.argsort(counts.value[shingles & (SLOTS - 1)] << 48 | lists, kind="stable")
+                    found.append(lists[order[:keep]])
                     sizes.append(len(shingles))
                     places.append(np.arange(keep))
                 n = [len(f) for f in found]
