@@ -60,6 +60,14 @@ def _is_number(typ: Column) -> Column:
     return _is_integral(typ) | typ.startswith("DECIMAL(") | typ.isin("DOUBLE", "FLOAT")
 
 
+def json_kind(v: Column, path: str = "$") -> Column:
+    """The simplest column type that holds the JSON value at ``path``: boolean,
+    bigint, double or string; null for JSON null and absent values."""
+    typ = json_type(v, path)
+    return (F.when(typ == "BOOLEAN", F.lit("boolean")).when(_is_integral(typ), F.lit("bigint"))
+            .when(_is_number(typ), F.lit("double")).when(typ != "VOID", F.lit("string")))
+
+
 def json_long(v: Column, path: str) -> Column:
     """A whole JSON number at ``path`` as bigint; null for anything else."""
     return F.when(_is_integral(json_type(v, path)), F.try_variant_get(v, path, "bigint"))

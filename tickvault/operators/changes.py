@@ -237,11 +237,12 @@ def message_kinds(messages: DataFrame) -> DataFrame:
 
 
 def change_events(messages: DataFrame, spec: schemas.TableSpec,
-                  prefix: str = schemas.DEFAULT_TOPIC_PREFIX) -> DataFrame:
+                  prefix: str = schemas.DEFAULT_TOPIC_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
     """Envelopes of one topic with op in r/c/u/d and a key.
 
     The key is ``after.id``, or ``before.id`` when there is no after image.
-    Returns ``id, offset, partition, op, ts_ms, after``.
+    Returns ``id, offset, partition, op, ts_ms, after`` and the columns of
+    ``messages`` named in ``keep``.
     """
     decoded = filter_ops(decode_envelopes(topic_messages(messages, spec.name, prefix), spec),
                          CHANGE_OPS)
@@ -249,7 +250,7 @@ def change_events(messages: DataFrame, spec: schemas.TableSpec,
         F.col("env.before.id"))
     return (decoded.select(key.alias("id"), "partition", "offset",
                            F.col("env.op").alias("op"), F.col("env.ts_ms").alias("ts_ms"),
-                           F.col("env.after").alias("after"))
+                           F.col("env.after").alias("after"), *keep)
             .where(F.col("id").isNotNull()))
 
 
@@ -258,11 +259,13 @@ def latest_events(events: DataFrame) -> DataFrame:
 
     The aggregate has a map-side partial step, so a key that is updated
     very often is combined before the shuffle instead of landing whole on
-    one task. Redelivered copies are identical and tie harmlessly.
+    one task. Redelivered copies are identical and tie harmlessly. Further
+    columns of the events stay with them.
     """
     order = event_order_key(F.col("ts_ms"), F.col("offset"))
+    rest = [c for c in events.columns if c not in ("id", "partition")]
     return (events.groupBy("id")
-            .agg(F.max_by(F.struct("offset", "op", "ts_ms", "after"), order).alias("w"))
+            .agg(F.max_by(F.struct(*rest), order).alias("w"))
             .select("id", "w.*"))
 
 
@@ -281,10 +284,12 @@ def apply_changes(messages: DataFrame, spec: schemas.TableSpec = schemas.RECENT_
     return event_rows(latest_events(events), spec)
 
 
-def event_rows(latest: DataFrame, spec: schemas.TableSpec) -> DataFrame:
-    """The table that the latest event of every key describes."""
+def event_rows(latest: DataFrame, spec: schemas.TableSpec, more: list[Column] | None = None) -> DataFrame:
+    """The table that the latest event of every key describes, and ``more`` columns
+    made from the events."""
     fields = [n for n in spec.image_names if n != "id"]
-    return latest.where(F.col("op") != "d").select("id", *[F.col(f"after.{n}").alias(n) for n in fields], "op", "ts_ms")
+    return latest.where(F.col("op") != "d").select(
+        "id", *[F.col(f"after.{n}").alias(n) for n in fields], "op", "ts_ms", *(more or []))
 
 
 def served_events(events: DataFrame) -> DataFrame:
