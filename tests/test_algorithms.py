@@ -4,6 +4,7 @@ the tests, with ties, nulls and empty slices."""
 
 import datetime as dt
 import os
+import time
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from compare import diff_rows, spark_rows
 from tickvault.operators import analytics as an
 from tickvault.operators import asof
 from tickvault.operators import changes as ch
+from tickvault.operators import quality as qa
 from tickvault.operators.sequences import integer_gaps
 from tickvault.plans import changes as change_jobs
 from tickvault.plans import market
@@ -54,6 +56,44 @@ def test_asof_join_across_slices(spark):
     assert diff_rows(got, want) is None
 
 
+TICKER = "id bigint, symbol string, open_time timestamp, close_time timestamp, " \
+         "count bigint, volume double, last_price double"
+
+
+def test_reconciled_tickers_across_slices(spark):
+    rng = np.random.default_rng(11)
+    trades = [(k, s, k, float(k), float(q), EPOCH + dt.timedelta(seconds=int(t)))
+              for k, (s, q, t) in enumerate(zip(rng.choice(["x", "y"], 200), rng.integers(1, 9, 200),
+                                                rng.integers(0, 180, 200) * 10))]
+    ticker = [(i, s, EPOCH + dt.timedelta(seconds=int(o)), EPOCH + dt.timedelta(seconds=int(o + w)),
+               1, 2.0, 3.0)
+              for i, (s, o, w) in enumerate(zip(rng.choice(["x", "y", "z"], 300),
+                                                rng.integers(-20, 190, 300) * 10,
+                                                rng.integers(-5, 60, 300) * 10))]
+    T = spark.createDataFrame(trades, "id bigint, symbol string, trade_id bigint, price double, "
+                                      "qty double, time timestamp")
+    got = spark_rows(qa.reconcile_ticker(spark.createDataFrame(ticker, TICKER), T,
+                                         slice_us=60 * 1_000_000))
+    want = []
+    for i, s, o, c, *_ in ticker:
+        own = sorted((r[5], r[2], r[3], r[4]) for r in trades if r[1] == s and o < r[5] <= c)
+        want.append((i, s, 1, len(own), 2.0, sum(r[3] for r in own) if own else None,
+                     3.0, own[-1][2] if own else None))
+    assert diff_rows(got, want) is None
+
+
+def test_reconciled_ticker_of_a_busy_hour_takes_linear_time(spark):
+    n = 200_000
+    T = spark.range(n).selectExpr("id", "'x' as symbol", "id as trade_id", "double(id) as price",
+                                  "1d as qty", f"timestamp_micros({int(EPOCH.timestamp())}000000"
+                                               " + 1 + id * 10000) as time")
+    ticker = [(1, "x", EPOCH + dt.timedelta(minutes=10), EPOCH + dt.timedelta(days=1), 1, 2.0, 3.0)]
+    start = time.monotonic()
+    [row] = qa.reconcile_ticker(spark.createDataFrame(ticker, TICKER), T).collect()
+    assert time.monotonic() - start < 60
+    assert (row.computed_count, row.computed_volume, row.computed_last) == (140_000, 140_000.0, n - 1)
+
+
 def test_banded_ranks_are_exact(spark):
     vals = np.round(RNG.lognormal(0, 1, 6000), 2)  # many ties
     vals[:50] = np.nan

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.numeric import is_numeric_text
+from tickvault.functions.ordering import trade_order_key
 from tickvault.functions.timeutil import DAY_US, HOUR_US
 from tickvault.operators import klines as kl
 from tickvault.operators import trades as tr
-from tickvault.operators.asof import asof_join
 from tickvault.operators.klines import _broken_rules
 from tickvault.operators.sequences import integer_gaps, with_next_value
 
@@ -66,95 +66,76 @@ def reconcile_ticker(ticker: DataFrame, trades: DataFrame,
     """Each reported ticker against count, volume and last price rebuilt from
     the trades in its own window ``(open_time, close_time]``.
 
-    Windows are cut at whole hours: hours fully inside a window use hourly
-    partial sums, the two partial hours at its ends use running sums of the
-    trades of that hour found by an as-of lookup, and the last price is an
-    as-of lookup at ``close_time``. No trade is joined with more than the
-    tickers whose window ends fall in its own hour.
+    Time is cut into right-closed slices, whole hours by default. Slices fully
+    inside a window use the slice's totals, looked up once per symbol and pair
+    of end slices. The partial slices at the two ends use running totals, taken
+    forwards up to ``close_time`` and backwards down to ``open_time``, so every
+    trade is added once per direction, however many fall into one slice.
     """
-    t = tr.priced_trades(trades).select("symbol", "trade_id", "time", "price", "qty")
-    us = F.unix_micros("time")
-    t = t.withColumn("_e", tr.hour_end_us(us))
-    w_run = (Window.partitionBy("symbol", "_e").orderBy("time", "trade_id")
-             .rowsBetween(Window.unboundedPreceding, 0))
-    w_rest = (Window.partitionBy("symbol", "_e").orderBy("time", "trade_id")
-              .rowsBetween(1, Window.unboundedFollowing))
-    run = (t.withColumn("run_n", F.count(F.lit(1)).over(w_run))
-           .withColumn("run_v", F.sum("qty").over(w_run))
-           .withColumn("rest_n", F.coalesce(F.count(F.lit(1)).over(w_rest), F.lit(0)))
-           .withColumn("rest_v", F.sum("qty").over(w_rest)))
-    hours = t.groupBy("symbol", "_e").agg(F.count(F.lit(1)).alias("h_n"),
-                                          F.sum("qty").alias("h_v"))
-
-    tk = ticker.select("id", "symbol", "open_time", "close_time",
-                       F.col("count").alias("reported_count"),
+    def slice_end(us):
+        return us + F.pmod(-us, F.lit(slice_us))
+
+    t = (tr.priced_trades(trades)
+         .select("symbol", "trade_id", "time", F.unix_micros("time").alias("_t"), "price", "qty")
+         .withColumn("_e", slice_end(F.col("_t"))))
+    slices = t.groupBy("symbol", "_e").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("qty").alias("v"),
+        F.max_by("price", trade_order_key(F.col("time"), F.col("trade_id"))).alias("last"))
+
+    tk = ticker.select("id", "symbol", F.col("count").alias("reported_count"),
                        F.col("volume").alias("reported_volume"),
-                       F.col("last_price").alias("reported_last"))
-    o_us, c_us = F.unix_micros("open_time"), F.unix_micros("close_time")
-    tk = tk.withColumn("_eo", tr.hour_end_us(o_us)).withColumn("_ec", tr.hour_end_us(c_us))
-
-    # Running sums at the window ends: trades of the end's own hour at or
-    # before the end. Left end: the trades after open_time in its hour.
-    def at(point: str, hour: str, cols: list[str]):
-        probe = tk.select("id", "symbol", F.col(point).alias("_p"), F.col(hour).alias("_e"))
-        right = run.select("symbol", "_e", "time", "trade_id", *cols)
-        j = asof_join(probe, right, ["symbol", "_e"], "_p", "time", "trade_id",
-                      ["time"] + cols, slice_us=1 << 62)
-        return j
-
-    left_end = at("open_time", "_eo", ["rest_n", "rest_v", "run_n", "run_v"]).select(
-        "id", F.col("match.rest_n").alias("_ln"), F.col("match.rest_v").alias("_lv"),
-        F.col("match.run_n").alias("_on"), F.col("match.run_v").alias("_ov"))
-    right_end = at("close_time", "_ec", ["run_n", "run_v"]).select(
-        "id", F.col("match.run_n").alias("_rn"), F.col("match.run_v").alias("_rv"))
-
-    # Full hours strictly between the two end hours.
-    full = (tk.where(F.col("_ec") - F.col("_eo") > HOUR_US)
-            .select("id", "symbol", F.explode(F.sequence(F.col("_eo") + HOUR_US,
-                                                         F.col("_ec") - HOUR_US,
-                                                         F.lit(HOUR_US))).alias("_e"))
-            .join(hours, ["symbol", "_e"])
-            .groupBy("id").agg(F.sum("h_n").alias("_fn"), F.sum("h_v").alias("_fv")))
-    # Totals of the first hour, for trades after open_time when it has none at or before.
-    first_hour = (tk.select("id", "symbol", F.col("_eo").alias("_e"))
-                  .join(hours, ["symbol", "_e"], "left")
-                  .select("id", F.col("h_n").alias("_hn"), F.col("h_v").alias("_hv")))
-
-    last = asof_join(tk.select("id", "symbol", "close_time"),
-                     t.select("symbol", "trade_id", "time", "price"), ["symbol"],
-                     "close_time", "time", "trade_id", ["time", "price"], slice_us=slice_us
-                     ).select("id", F.col("match.time").alias("_lt"),
-                              F.col("match.price").alias("_lp"))
-
-    j = (tk.join(left_end, "id", "left").join(right_end, "id", "left")
-         .join(full, "id", "left")
-         .join(first_hour, "id", "left").join(last, "id", "left"))
-    z = F.lit(0).cast("bigint")
-    same_hour = F.col("_eo") == F.col("_ec")
-    # Trades of the first hour after open_time: all of them when none lie at
-    # or before open_time, else the ones after the matched trade.
-    ln = F.when(F.col("_on").isNull(), F.coalesce("_hn", z)).otherwise(F.col("_ln"))
-    lv = F.when(F.col("_on").isNull(), F.col("_hv")).otherwise(F.col("_lv"))
-    rn = F.coalesce(F.col("_rn"), z)
-    n_split = ln + F.coalesce(F.col("_fn"), z) + rn
-    n_same = rn - F.coalesce(F.col("_on"), z)
-    count = F.when(same_hour, n_same).otherwise(n_split)
-
-    def add(*cs):
-        total = None
-        for c in cs:
-            total = c if total is None else F.when(total.isNull(), c).when(c.isNull(), total) \
-                .otherwise(total + c)
-        return total
-
-    v_split = add(lv, F.col("_fv"), F.col("_rv"))
-    v_same = F.when(n_same > 0, F.col("_rv") - F.coalesce(F.col("_ov"), F.lit(0.0)))
-    volume = F.when(count == 0, F.lit(None).cast("double")).otherwise(
-        F.when(same_hour, v_same).otherwise(v_split))
-    last_price = F.when(F.col("_lt") > F.col("open_time"), F.col("_lp"))
+                       F.col("last_price").alias("reported_last"),
+                       F.unix_micros("open_time").alias("_o"),
+                       F.unix_micros("close_time").alias("_c"))
+    tk = tk.withColumn("_eo", slice_end(F.col("_o"))).withColumn("_ec", slice_end(F.col("_c")))
+
+    # Window ends take their place among the trades, after those of the same instant.
+    ends = (tk.select("symbol", "id", F.explode(F.array(
+                F.struct(F.col("_o").alias("_t"), F.lit(1).alias("_end")),
+                F.struct(F.col("_c").alias("_t"), F.lit(2).alias("_end")))).alias("_p"))
+            .select("symbol", "id", "_p.*").withColumn("_e", slice_end(F.col("_t"))))
+    line = (t.select("symbol", "_e", "_t", F.lit(0).alias("_end"), "trade_id", "price", "qty")
+            .unionByName(ends, allowMissingColumns=True))
+    by = Window.partitionBy("symbol", "_e").rowsBetween(Window.unboundedPreceding, 0)
+    upto = by.orderBy("_t", "_end", "trade_id")
+    after = by.orderBy(F.desc("_t"), F.desc("_end"), F.desc("trade_id"))
+    is_open, is_close = F.col("_end") == 1, F.col("_end") == 2
+    parts = (line.select("id", "_end",
+                         F.count("qty").over(upto).alias("upto_n"),
+                         F.sum("qty").over(upto).alias("upto_v"),
+                         F.last("price", ignorenulls=True).over(upto).alias("upto_last"),
+                         F.count("qty").over(after).alias("after_n"),
+                         F.sum("qty").over(after).alias("after_v"),
+                         F.first("price", ignorenulls=True).over(after).alias("after_last"))
+             .where(F.col("_end") > 0)
+             .groupBy("id").agg(
+                 *[F.max(F.when(is_open, F.col(c))).alias("o_" + c)
+                   for c in ("upto_n", "upto_v", "after_n", "after_v", "after_last")],
+                 *[F.max(F.when(is_close, F.col(c))).alias("c_" + c)
+                   for c in ("upto_n", "upto_v", "upto_last")]))
+
+    # Many windows share their whole slices, so these are added up once for all of them.
+    span = ["symbol", "_eo", "_ec"]
+    whole = (tk.where(F.col("_ec") - F.col("_eo") > slice_us).select(*span).distinct()
+             .withColumn("_e", F.explode(F.sequence(F.col("_eo") + slice_us,
+                                                    F.col("_ec") - slice_us, F.lit(slice_us))))
+             .join(slices, ["symbol", "_e"])
+             .groupBy(*span).agg(F.sum("n").alias("w_n"), F.sum("v").alias("w_v"),
+                                 F.max_by("last", "_e").alias("w_last")))
+
+    j = tk.join(parts, "id", "left").join(whole, span, "left")
+    same_slice = F.col("_eo") == F.col("_ec")
+    n_same = F.col("c_upto_n") - F.col("o_upto_n")
+    count = F.when(F.col("_o") >= F.col("_c"), F.lit(0)).when(same_slice, n_same).otherwise(
+        F.col("o_after_n") + F.coalesce("w_n", F.lit(0)) + F.col("c_upto_n"))
+    zero = F.lit(0.0)
+    volume = F.when(same_slice, F.col("c_upto_v") - F.coalesce("o_upto_v", zero)).otherwise(
+        F.coalesce("o_after_v", zero) + F.coalesce("w_v", zero) + F.coalesce("c_upto_v", zero))
+    last = F.when(same_slice, F.col("c_upto_last")).otherwise(
+        F.coalesce("c_upto_last", "w_last", "o_after_last"))
     return j.select("id", "symbol", "reported_count", count.alias("computed_count"),
-                    "reported_volume", volume.alias("computed_volume"),
-                    "reported_last", last_price.alias("computed_last"))
+                    "reported_volume", F.when(count > 0, volume).alias("computed_volume"),
+                    "reported_last", F.when(count > 0, last).alias("computed_last"))
 
 
 def trade_id_gaps(trades: DataFrame, chunk_width: int = 1_000_000) -> DataFrame:
